@@ -1,0 +1,187 @@
+"""The daily sales report kept current while order headers and lines stream in.
+
+Headers arrive in load order, up to 180 days after their order date; a line may
+arrive before or after its header. Both streams are unioned into one event
+stream so that one checkpoint tracks both sources. Each micro-batch:
+
+1. stores its events under ``events/batch=<id>`` (a replayed batch overwrites
+   its own folder, so a restart never duplicates rows);
+2. finds the days it touches: the order dates of new headers, and those of
+   already stored headers that new lines belong to;
+3. recomputes those days from all stored events with the batch report
+   operators, and
+4. writes a new version of the per-day table (the previous version without the
+   recomputed days, plus the new rows), committed by appending
+   ``(batch_id, version)`` to a log.
+
+The per-day table is small (one row per calendar day), so rewriting it per
+batch is cheap; recomputing a day reads the stored events.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
+
+from omzet.operators import reports, rollup
+from omzet.operators.rankings import best_products
+from omzet.operators.sizing import broadcast_if_small
+from omzet.sources import tables as src
+
+EVENTS = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("unit_price", T.FloatType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("discount", T.FloatType()),
+    ]
+)
+HEADER, LINE = "header", "line"
+
+# Columns of the stored per-day table: the wide report plus the best product's id and price.
+DAY_COLUMNS = (*reports.REPORT_COLUMNS, "best_product_id", "best_product_price")
+
+
+def order_events(order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
+    """Headers and lines (streaming or not) as one event stream of the ``EVENTS`` shape."""
+    headers = src.scan_orders(order_headers).select(
+        F.lit(HEADER).alias("kind"), "order_id", "customer_id", "order_date",
+        F.lit(None).cast("long").alias("product_id"), F.lit(None).cast("float").alias("unit_price"),
+        F.lit(None).cast("long").alias("quantity"), F.lit(None).cast("float").alias("discount"),
+    )
+    lines = src.scan_order_details(order_details).select(
+        F.lit(LINE).alias("kind"), "order_id", F.lit(None).cast("string").alias("customer_id"),
+        F.lit(None).cast("date").alias("order_date"), "product_id", "unit_price", "quantity", "discount",
+    )
+    return headers.unionByName(lines)
+
+
+def day_rows(tables: src.SalesTables, days: DataFrame) -> DataFrame:
+    """Per-day table rows for the given days (column ``start_date``) over ``tables``."""
+    keys = ["start_date"]
+    orders = tables.orders.join(days, F.col("order_date") == F.col("start_date"), "left_semi").withColumn(
+        "start_date", F.col("order_date")
+    )
+    customers, products = rollup.rollup(orders, tables.lines, keys)
+    scoped = dataclasses.replace(tables, orders=orders)
+    results = reports.period_results(scoped, customers, products, keys)
+    top = best_products(products, tables.products, keys).select(
+        *keys, F.col("product_id").alias("best_product_id"), F.col("unit_price").alias("best_product_price")
+    )
+    periods = days.select(F.lit("harian").alias("type"), "start_date", F.col("start_date").alias("end_date"))
+    report = reports.attach(periods, results, keys)
+    return report.join(top, keys, "left").select(*DAY_COLUMNS)
+
+
+class StreamedDailyReport:
+    """State folder, batch handler and reader of the streamed per-day table."""
+
+    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, products: DataFrame):
+        self.spark = spark
+        self.folder = folder
+        self.events_dir = f"{folder}/events"
+        self.commit_dir = f"{folder}/commits"
+        self.customers = customers
+        self.products = products
+
+    def _last_version(self) -> str | None:
+        try:
+            row = self.spark.read.parquet(self.commit_dir).orderBy(F.col("batch_id").desc()).first()
+        except AnalysisException:
+            return None
+        return row["version"] if row else None
+
+    def _stored_events(self) -> DataFrame:
+        return self.spark.read.schema(EVENTS).parquet(self.events_dir)
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's events, recompute the days they touch, commit a new version."""
+        batch.select(*EVENTS.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.events_dir}/batch={batch_id}"
+        )
+        fresh = self.spark.read.schema(EVENTS).parquet(f"{self.events_dir}/batch={batch_id}")
+        stored = self._stored_events()
+        headers = stored.where(F.col("kind") == HEADER)
+        lines = stored.where(F.col("kind") == LINE)
+        touched_by_lines = (
+            fresh.where(F.col("kind") == LINE).select("order_id").distinct()
+            .join(headers.select("order_id", "order_date"), "order_id")
+            .select("order_date")
+        )
+        days = broadcast_if_small(
+            fresh.where(F.col("kind") == HEADER).select("order_date")
+            .unionByName(touched_by_lines)
+            .where(F.col("order_date").isNotNull())
+            .select(F.col("order_date").alias("start_date")).distinct()
+        )
+        tables = src.SalesTables(
+            orders=headers.select("order_id", "customer_id", "order_date"),
+            lines=lines.select("order_id", "product_id", "unit_price", "quantity", "discount"),
+            customers=self.customers,
+            products=self.products,
+            suppliers=self.spark.createDataFrame([], "supplier_id long, company_name string"),
+        )
+        rows = day_rows(tables, days)
+        previous = self._last_version()
+        if previous is not None:
+            kept = self.spark.read.parquet(f"{self.folder}/{previous}").join(days, "start_date", "left_anti")
+            rows = kept.select(*DAY_COLUMNS).unionByName(rows)
+        version = f"days/v={uuid.uuid4().hex}"
+        rows.coalesce(1).write.parquet(f"{self.folder}/{version}")
+        self.spark.range(1).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).alias("version")
+        ).write.mode("append").parquet(self.commit_dir)
+
+    def start(self, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        """Start the query over an event stream from ``order_events``."""
+        writer = events.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
+
+    def days(self) -> DataFrame:
+        """The latest committed per-day table."""
+        version = self._last_version()
+        if version is None:
+            return self.spark.createDataFrame([], day_schema(self.spark))
+        return self.spark.read.parquet(f"{self.folder}/{version}").select(*DAY_COLUMNS)
+
+    def daily_report(self) -> DataFrame:
+        return self.days().select(*reports.REPORT_COLUMNS)
+
+    def revenue_by_day(self) -> DataFrame:
+        return self.days().select(
+            F.col("start_date").alias("day"),
+            F.col("total_money").alias("total_revenue"),
+            F.col("total_transaction").alias("order_count"),
+            F.col("total_product_sold").alias("units_sold"),
+        )
+
+    def best_product_daily(self) -> DataFrame:
+        return self.days().where(F.col("best_product_id").isNotNull()).select(
+            F.col("start_date").alias("day"),
+            F.col("best_product_id").alias("product_id"),
+            F.col("best_sold_product").alias("product_name"),
+            F.col("best_product_price").alias("unit_price"),
+        )
+
+
+def day_schema(spark: SparkSession) -> T.StructType:
+    types = {
+        "type": "string", "start_date": "date", "end_date": "date", "total_money": "double",
+        "total_transaction": "long", "total_product_sold": "long", "total_customer": "long",
+        "mean_money_per_transaction": "double", "mean_product_per_transaction": "long",
+        "mean_transaction_per_customer": "long", "mean_money_per_customer": "double",
+        "best_sold_product": "string", "best_customer": "string",
+        "best_product_id": "long", "best_product_price": "float",
+    }
+    return T.StructType([T.StructField(c, T._parse_datatype_string(types[c])) for c in DAY_COLUMNS])
