@@ -78,8 +78,11 @@ def resolve(
 ) -> ResolvedPeriod:
     """Bounds and validity of one period request, as column expressions."""
     t, d1, d2 = _col(period_type), _col(date1), _col(date2)
-    is_month, is_year, is_week = t == MONTH, t == YEAR, t == WEEK
-    is_range = (t == RANGE) & d2.isNotNull()
+    def is_(word: str) -> Column:
+        return F.coalesce(t == F.lit(word), F.lit(False))
+
+    is_month, is_year, is_week = is_(MONTH), is_(YEAR), is_(WEEK)
+    is_range = is_(RANGE) & d2.isNotNull()
     first = (
         F.when(is_month, parse_month(d1)).when(is_year, parse_year(d1)).otherwise(parse_day(d1))
     )

@@ -3,15 +3,18 @@
 One pass over orders and lines yields everything the nine period metrics and
 both rankings need:
 
-1. ``pair_level``: orders joined to their lines on ``order_id`` (both sides
-   hash-partitioned on it) and grouped per (order, product). Orders without
-   lines keep one row with ``n_lines = 0``.
+1. ``pair_level``: orders inner-joined to their lines on ``order_id`` and
+   grouped per (order, product). With a narrow period the filtered orders are
+   the small side, so the join can broadcast them (or inject a runtime filter)
+   instead of moving the line table.
 2. ``order_level``: per order, revenue, priced-line count, units, line count and
-   distinct products. The groupings after the join all contain ``order_id``, so
-   they reuse the join's partitioning and add no shuffle.
-3. ``customer_level``: per period and customer, additive counts and sums. The
-   same columns re-aggregate by plain sums, which is how day-level rows roll up
-   into overlapping request periods.
+   distinct products. Its grouping contains ``order_id`` like the pair level's,
+   so a shuffle join's partitioning is reused.
+3. ``customer_level``: per period and customer, additive counts and sums. Orders
+   without lines enter through a separate count of orders per customer, unioned
+   with the line side and summed: no outer join, which would force the line
+   table to be the broadcast side. The same columns re-aggregate by plain sums,
+   which is how day-level rows roll up into overlapping request periods.
 4. ``product_level``: per period and product, units sold.
 
 ``period_totals`` turns customer-level rows into the nine metrics; the
@@ -58,10 +61,8 @@ def line_rows(lines: DataFrame) -> DataFrame:
 
 
 def pair_level(orders: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per period key, order and product (a null product for orders without lines)."""
-    joined = orders.select(*keys, "order_id", "customer_id").join(
-        line_rows(lines), "order_id", "left"
-    )
+    """One row per period key, order and product, for orders with lines."""
+    joined = orders.select(*keys, "order_id", "customer_id").join(line_rows(lines), "order_id")
     return joined.groupBy(*keys, "order_id", "customer_id", "product_id").agg(
         F.sum("amount").alias("revenue"),
         F.count("amount").alias("n_priced"),
@@ -77,15 +78,15 @@ def order_level(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("n_priced").alias("n_priced"),
         F.sum("units").alias("units"),
         F.sum("n_lines").alias("n_lines"),
-        F.count_if(F.col("n_lines") > 0).alias("n_pairs"),
+        F.count(F.lit(1)).alias("n_pairs"),
     )
 
 
 def customer_level(order_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Additive counts and sums per period key and customer (null customer included)."""
+    """Additive line-side sums per period key and customer (null customer included)."""
     return order_rows.groupBy(*keys, "customer_id").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.count_if(F.col("n_lines") > 0).alias("n_with_lines"),
+        F.lit(0).cast("long").alias("n_orders"),
+        F.count(F.lit(1)).alias("n_with_lines"),
         F.count_if(F.col("n_priced") > 0).alias("n_priced_orders"),
         F.sum("revenue").alias("revenue"),
         F.sum("units").alias("units"),
@@ -94,13 +95,23 @@ def customer_level(order_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def order_counts(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Orders per period key and customer, with or without lines, in customer-level shape."""
+    zero = F.lit(0).cast("long")
+    return orders.groupBy(*keys, "customer_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        zero.alias("n_with_lines"),
+        zero.alias("n_priced_orders"),
+        F.lit(None).cast("double").alias("revenue"),
+        F.lit(None).cast("long").alias("units"),
+        zero.alias("n_lines"),
+        zero.alias("n_pairs"),
+    )
+
+
 def product_level(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Units per period key and product; null when every quantity is null."""
-    return (
-        pairs.where(F.col("n_lines") > 0)
-        .groupBy(*keys, "product_id")
-        .agg(F.sum("units").alias("units"))
-    )
+    return pairs.groupBy(*keys, "product_id").agg(F.sum("units").alias("units"))
 
 
 def regroup_customers(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -118,7 +129,9 @@ def regroup_products(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def rollup(orders: DataFrame, lines: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Customer-level and product-level rows of period-tagged orders."""
     pairs = pair_level(orders, lines, keys)
-    return customer_level(order_level(pairs, keys), keys), product_level(pairs, keys)
+    line_side = customer_level(order_level(pairs, keys), keys)
+    customers = regroup_customers(order_counts(orders, keys).unionByName(line_side), keys)
+    return customers, product_level(pairs, keys)
 
 
 def _bround_long(x: Column) -> Column:
