@@ -30,34 +30,57 @@ DAY, WEEK, MONTH, YEAR, RANGE = "harian", "mingguan", "bulanan", "tahunan", "ran
 GRAINS = ("day", "week", "month", "year")
 GRAIN_TYPE = {"day": DAY, "week": WEEK, "month": MONTH, "year": YEAR}
 
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_MONTH_SHAPE = r"^[0-9]{4}-[0-9]{1,2}$"
-_YEAR_SHAPE = r"^[0-9]{4}$"
+# Shapes of date texts: Y has four digits, M and D one or two.
+_DATE_SHAPE = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_MONTH_SHAPE = "^[0-9]{4}-[0-9]{1,2}$"
+_YEAR_SHAPE = "^[0-9]{4}$"
 
 
-def _col(c: Column | str | None) -> Column:
-    if c is None:
-        return F.lit(None).cast("string")
-    return F.col(c) if isinstance(c, str) else c
+def sql_literal(value: str | None) -> str:
+    """A Python string as a SQL string literal (null for None)."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _parse(text: Column, shape: str, suffix: str) -> Column:
-    """The date a text names, or null when it has the wrong shape or no such day."""
-    return F.when(
-        text.rlike(shape), F.try_to_date(F.concat(text, F.lit(suffix)), "yyyy-M-d")
-    )
+def _parse_sql(text: str, shape: str, suffix: str) -> str:
+    return f"CASE WHEN {text} RLIKE '{shape}' THEN try_to_date({text} || '{suffix}', 'yyyy-M-d') END"
+
 
+def parse_day_sql(text: str) -> str:
+    return _parse_sql(text, _DATE_SHAPE, "")
 
-def parse_day(text: Column) -> Column:
-    return _parse(text, _DATE_SHAPE, "")
 
+def week_start_sql(d: str) -> str:
+    return f"date_sub({d}, (dayofweek({d}) + 5) % 7)"
 
-def parse_month(text: Column) -> Column:
-    return _parse(text, _MONTH_SHAPE, "-1")
 
+def resolve_sql(period_type: str, date1: str, date2: str) -> tuple[str, str, str]:
+    """SQL expressions (start_date, end_date, valid) of a request, over SQL operands.
 
-def parse_year(text: Column) -> Column:
-    return _parse(text, _YEAR_SHAPE, "-1-1")
+    The operands are SQL expressions: column names, or literals from
+    ``sql_literal``. The same text serves the DataFrame operators and the SQL
+    functions.
+    """
+    t, d1, d2 = period_type, date1, date2
+    is_month, is_year, is_week = (f"coalesce({t} = '{w}', false)" for w in (MONTH, YEAR, WEEK))
+    is_range = f"(coalesce({t} = '{RANGE}', false) AND {d2} IS NOT NULL)"
+    first = (
+        f"(CASE WHEN {is_month} THEN {_parse_sql(d1, _MONTH_SHAPE, '-1')}"
+        f" WHEN {is_year} THEN {_parse_sql(d1, _YEAR_SHAPE, '-1-1')}"
+        f" ELSE {parse_day_sql(d1)} END)"
+    )
+    second = f"(CASE WHEN {is_range} THEN {parse_day_sql(d2)} END)"
+    valid = f"(NOT (({d1} IS NOT NULL AND {first} IS NULL) OR ({is_range} AND {second} IS NULL)))"
+    start = f"CAST(CASE WHEN {valid} THEN (CASE WHEN {is_week} THEN {week_start_sql(first)} ELSE {first} END) END AS DATE)"
+    end = (
+        f"CAST(CASE WHEN {valid} THEN (CASE WHEN {is_month} THEN last_day({first})"
+        f" WHEN {is_year} THEN date_sub(add_months({first}, 12), 1)"
+        f" WHEN {is_week} THEN date_add({week_start_sql(first)}, 6)"
+        f" WHEN {is_range} THEN {second}"
+        f" ELSE {first} END) END AS DATE)"
+    )
+    return start, end, valid
 
 
 def week_start(d: Column) -> Column:
@@ -71,36 +94,18 @@ class ResolvedPeriod(NamedTuple):
     valid: Column
 
 
-def resolve(
-    period_type: Column | str | None,
-    date1: Column | str | None,
-    date2: Column | str | None = None,
-) -> ResolvedPeriod:
-    """Bounds and validity of one period request, as column expressions."""
-    t, d1, d2 = _col(period_type), _col(date1), _col(date2)
-    def is_(word: str) -> Column:
-        return F.coalesce(t == F.lit(word), F.lit(False))
+def resolve(period_type: str | None, date1: str | None, date2: str | None = None, *, columns: bool = True) -> ResolvedPeriod:
+    """Bounds and validity of period requests, as column expressions.
 
-    is_month, is_year, is_week = is_(MONTH), is_(YEAR), is_(WEEK)
-    is_range = is_(RANGE) & d2.isNotNull()
-    first = (
-        F.when(is_month, parse_month(d1)).when(is_year, parse_year(d1)).otherwise(parse_day(d1))
-    )
-    second = F.when(is_range, parse_day(d2))
-    valid = ~(
-        (d1.isNotNull() & first.isNull()) | (is_range & d2.isNotNull() & second.isNull())
-    )
-    start = F.when(is_week, week_start(first)).otherwise(first)
-    end = (
-        F.when(is_month, F.last_day(first))
-        .when(is_year, F.date_sub(F.add_months(first, 12), 1))
-        .when(is_week, F.date_add(week_start(first), 6))
-        .when(is_range, second)
-        .otherwise(first)
-    )
-    return ResolvedPeriod(
-        F.when(valid, start).cast("date"), F.when(valid, end).cast("date"), valid
-    )
+    With ``columns`` (the default) the arguments name columns of the request
+    table; otherwise they are the literal texts of one request.
+    """
+    if columns:
+        operands = [f"`{c}`" if c is not None else "CAST(NULL AS STRING)" for c in (period_type, date1, date2)]
+    else:
+        operands = [sql_literal(v) for v in (period_type, date1, date2)]
+    start, end, valid = resolve_sql(*operands)
+    return ResolvedPeriod(F.expr(start), F.expr(end), F.expr(valid))
 
 
 def period_start(d: Column, grain: str) -> Column:

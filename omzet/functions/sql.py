@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from omzet.functions.periods import resolve_sql
 from omzet.sources.tables import SalesTables
 
 VIEWS = {
@@ -87,37 +88,11 @@ _COLUMN_FUNCTIONS = [
     "CREATE OR REPLACE TEMPORARY FUNCTION double_value(n BIGINT) RETURNS BIGINT RETURN n * 2",
 ]
 
-# Date texts: Y has four digits, M and D one or two.
-_DAY = "CASE WHEN {t} RLIKE '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$' THEN try_to_date({t}, 'yyyy-M-d') END"
-_MONTH = "CASE WHEN {t} RLIKE '^[0-9]{{4}}-[0-9]{{1,2}}$' THEN try_to_date({t} || '-1', 'yyyy-M-d') END"
-_YEAR = "CASE WHEN {t} RLIKE '^[0-9]{{4}}$' THEN try_to_date({t} || '-1-1', 'yyyy-M-d') END"
-
+_START, _END, _VALID = resolve_sql("type", "date1", "date2")
 _RESOLVE = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION resolve_periods(type STRING, date1 STRING, date2 STRING DEFAULT NULL)
 RETURNS TABLE (type STRING, start_date DATE, end_date DATE, valid BOOLEAN)
-RETURN
-WITH parsed AS (
-  SELECT type AS t, date1 AS d1, date2 AS d2,
-         coalesce(type = 'range' AND date2 IS NOT NULL, FALSE) AS is_range,
-         CASE WHEN type = 'bulanan' THEN {_MONTH.format(t='date1')}
-              WHEN type = 'tahunan' THEN {_YEAR.format(t='date1')}
-              ELSE {_DAY.format(t='date1')} END AS first,
-         {_DAY.format(t='date2')} AS second
-), checked AS (
-  SELECT *, NOT ((d1 IS NOT NULL AND first IS NULL) OR (is_range AND second IS NULL)) AS ok FROM parsed
-)
-SELECT t AS type,
-  CASE WHEN NOT ok THEN NULL
-       WHEN t = 'mingguan' THEN date_sub(first, (dayofweek(first) + 5) % 7)
-       ELSE first END AS start_date,
-  CASE WHEN NOT ok THEN NULL
-       WHEN t = 'bulanan' THEN last_day(first)
-       WHEN t = 'tahunan' THEN date_sub(add_months(first, 12), 1)
-       WHEN t = 'mingguan' THEN date_add(date_sub(first, (dayofweek(first) + 5) % 7), 6)
-       WHEN is_range THEN second
-       ELSE first END AS end_date,
-  ok AS valid
-FROM checked
+RETURN SELECT type, {_START} AS start_date, {_END} AS end_date, {_VALID} AS valid
 """
 
 _BEST_PRODUCT = """

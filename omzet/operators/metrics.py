@@ -136,15 +136,10 @@ _KEYS = ["start_date", "end_date"]
 def period_metrics(tables: SalesTables, start_date, end_date) -> DataFrame:
     """All nine metrics for one period, in one row, from one pass of the rollup."""
     start, end = as_date(start_date), as_date(end_date)
-    orders = orders_in_period(tables, start, end).withColumns(
-        {"start_date": start, "end_date": end}
-    )
-    customers, _ = rollup.rollup(orders, tables.lines, _KEYS)
+    orders = orders_in_period(tables, start, end).withColumns({"start_date": start, "end_date": end})
+    results = rollup.period_results(orders, tables.lines, tables.customers, tables.products, _KEYS)
     period = tables.spark.range(1).select(start.alias("start_date"), end.alias("end_date"))
-    totals = rollup.period_totals(customers, _KEYS)
-    return rollup.zero_filled(period.join(totals, _KEYS, "left")).select(
-        *_KEYS, *rollup.METRIC_COLUMNS
-    )
+    return rollup.zero_filled(period.join(results, _KEYS, "left")).select(*_KEYS, *rollup.METRIC_COLUMNS)
 
 
 def series_periods(tables: SalesTables, grain: str, first_date=None, last_date=None) -> DataFrame:
@@ -176,24 +171,28 @@ def series_periods(tables: SalesTables, grain: str, first_date=None, last_date=N
     return starts.select("start_date", period_end(F.col("start_date"), grain).alias("end_date"))
 
 
-def series_rollup(tables: SalesTables, grain: str, first_date=None, last_date=None):
-    """Periods of a series and the customer- and product-level rows keyed by start_date."""
-    periods = series_periods(tables, grain, first_date, last_date)
+def series_orders(tables: SalesTables, grain: str, first_date=None, last_date=None) -> DataFrame:
+    """Dated orders inside the series' whole periods, tagged with their period's start_date."""
     orders = tables.orders.where(F.col("order_date").isNotNull())
     if first_date is not None:
         orders = orders.where(F.col("order_date") >= period_start(as_date(first_date), grain))
     if last_date is not None:
         last_end = period_end(period_start(as_date(last_date), grain), grain)
         orders = orders.where(F.col("order_date") <= last_end)
-    orders = orders.withColumn("start_date", period_start(F.col("order_date"), grain))
-    customers, products = rollup.rollup(orders, tables.lines, ["start_date"])
-    return periods, customers, products
+    return orders.withColumn("start_date", period_start(F.col("order_date"), grain))
+
+
+def series_results(tables: SalesTables, grain: str, first_date=None, last_date=None) -> tuple[DataFrame, DataFrame]:
+    """Periods of a series, and metrics and winners keyed by start_date."""
+    periods = series_periods(tables, grain, first_date, last_date)
+    orders = series_orders(tables, grain, first_date, last_date)
+    results = rollup.period_results(orders, tables.lines, tables.customers, tables.products, ["start_date"])
+    return periods, results
 
 
 def period_metrics_series(tables: SalesTables, grain: str, first_date=None, last_date=None) -> DataFrame:
     """All nine metrics for every period of a grain touching a span, empty ones as zeros."""
-    periods, customers, _ = series_rollup(tables, grain, first_date, last_date)
-    totals = rollup.period_totals(customers, ["start_date"])
-    return rollup.zero_filled(periods.join(totals, "start_date", "left")).select(
+    periods, results = series_results(tables, grain, first_date, last_date)
+    return rollup.zero_filled(periods.join(results, "start_date", "left")).select(
         *_KEYS, *rollup.METRIC_COLUMNS
     )

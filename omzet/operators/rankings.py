@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from omzet.functions.amounts import line_amount
-from omzet.operators.metrics import orders_in_period
+from omzet.operators.metrics import orders_in_period, series_results
 from omzet.sources.tables import SalesTables
 
 _RANK = "_rank"
@@ -72,3 +72,27 @@ def best_customer(tables: SalesTables, start_date, end_date) -> DataFrame:
         F.sum("amount").alias("revenue"), F.lit(1).alias("n_with_lines")
     )
     return best_customers(spend, tables.customers, [])
+
+
+def best_product_series(tables: SalesTables, grain: str, first_date=None, last_date=None) -> DataFrame:
+    """The top product of every period of a grain touching a span (periods without one give no row)."""
+    periods, results = series_results(tables, grain, first_date, last_date)
+    return periods.join(results.where(F.col("best_product_id").isNotNull()), "start_date").select(
+        "start_date",
+        "end_date",
+        F.col("best_product_id").alias("product_id"),
+        F.col("best_product_name").alias("product_name"),
+        F.col("best_product_price").alias("unit_price"),
+    )
+
+
+def best_customer_series(tables: SalesTables, grain: str, first_date=None, last_date=None) -> DataFrame:
+    """The top registered spender of every period of a grain touching a span."""
+    periods, results = series_results(tables, grain, first_date, last_date)
+    return periods.join(results.where(F.col("best_customer_id").isNotNull()), "start_date").select(
+        "start_date",
+        "end_date",
+        F.col("best_customer_id").alias("customer_id"),
+        F.col("best_customer_name").alias("company_name"),
+        F.col("best_customer_spending").alias("total_spending"),
+    )

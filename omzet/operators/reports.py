@@ -30,9 +30,8 @@ from pyspark.sql import functions as F
 
 from omzet.functions.periods import GRAIN_TYPE, resolve
 from omzet.functions.text import double_text
-from omzet.operators import rollup
-from omzet.operators.metrics import as_date, series_rollup
-from omzet.operators.rankings import best_customers, best_products
+from omzet.operators import blocks, rollup
+from omzet.operators.metrics import series_results
 from omzet.operators.sizing import broadcast_if_small
 from omzet.sources.tables import SalesTables
 
@@ -77,29 +76,17 @@ _DOUBLES = {"total_money", "mean_money_per_transaction", "mean_money_per_custome
 _NAMES = {"best_sold_product", "best_customer"}
 
 
-def period_results(
-    tables: SalesTables, customer_rows: DataFrame, product_rows: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Per period key: the eight report metrics and both winners' names."""
-    totals = rollup.period_totals(customer_rows, keys)
-    top_product = best_products(product_rows, tables.products, keys).select(
-        *keys, F.col("product_name").alias("best_sold_product")
-    )
-    top_customer = best_customers(customer_rows, tables.customers, keys).select(
-        *keys, F.col("company_name").alias("best_customer")
-    )
-    return totals.join(top_product, list(keys), "left").join(top_customer, list(keys), "left")
-
-
 def attach(periods: DataFrame, results: DataFrame, keys: Sequence[str], leading: Sequence[str] = ()) -> DataFrame:
     """Report rows for every period; periods without orders get zeros and no winners."""
     joined = rollup.zero_filled(periods.join(results, list(keys), "left"))
-    return joined.select(
+    return joined.selectExpr(
         *leading,
-        *[c for c in ("type", "start_date", "end_date")],
-        *[F.col(metric).alias(name) for name, metric in REPORT_METRICS],
-        "best_sold_product",
-        "best_customer",
+        "type",
+        "start_date",
+        "end_date",
+        *[f"{metric} AS {name}" for name, metric in REPORT_METRICS],
+        "best_product_name AS best_sold_product",
+        "best_customer_name AS best_customer",
     )
 
 
@@ -111,26 +98,25 @@ def sales_report(tables: SalesTables, period_type: str | None, date1: str | None
     """The wide report for one requested period; malformed date text fails the job."""
     t = F.lit(period_type).cast("string")
     d1, d2 = F.lit(date1).cast("string"), F.lit(date2).cast("string")
-    start, end, valid = resolve(t, d1, d2)
+    start, end, valid = resolve(period_type, date1, date2, columns=False)
     keys = ["start_date", "end_date"]
     orders = tables.orders.where(F.col("order_date").between(start, end)).withColumns(
         {"start_date": start, "end_date": end}
     )
-    customers, products = rollup.rollup(orders, tables.lines, keys)
+    results = rollup.period_results(orders, tables.lines, tables.customers, tables.products, keys)
     check = _malformed(valid, F.concat_ws(" ", t, d1, d2))
     period = tables.spark.range(1).select(
         F.coalesce(check.cast("string"), t).alias("type"),
         start.alias("start_date"),
         end.alias("end_date"),
     )
-    return attach(period, period_results(tables, customers, products, keys), keys)
+    return attach(period, results, keys)
 
 
 def sales_report_series(tables: SalesTables, grain: str, first_date=None, last_date=None) -> DataFrame:
     """The wide report for every day, week, month or year touching a span, empty ones included."""
-    periods, customers, products = series_rollup(tables, grain, first_date, last_date)
+    periods, results = series_results(tables, grain, first_date, last_date)
     periods = periods.select(F.lit(GRAIN_TYPE[grain]).alias("type"), "start_date", "end_date")
-    results = period_results(tables, customers, products, ["start_date"])
     return attach(periods, results, ["start_date"])
 
 
@@ -159,34 +145,38 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def request_day_map(tables: SalesTables, periods: DataFrame) -> DataFrame:
-    """(start_date, end_date, order_date) for every day of each period that can hold orders.
-
-    Days are clipped to the span of the order dates, so the map's size is bounded
-    by (distinct periods) x (days with data) whatever the requested ranges.
-    """
-    span = tables.orders.agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
-    lo = F.greatest(F.col("start_date"), F.col("_lo"))
-    hi = F.least(F.col("end_date"), F.col("_hi"))
-    return periods.crossJoin(span).where(lo <= hi).select(
-        "start_date", "end_date", F.explode(F.sequence(lo, hi)).alias("order_date")
+def block_rows(day_rows: DataFrame) -> DataFrame:
+    """Day-level entity rows summed per day, month and year block, in one aggregation."""
+    blocks_of_day = F.array(
+        *[
+            F.struct(F.lit(grain).alias("grain"), blocks.block_start(F.col("order_date"), grain).alias("block"))
+            for grain in (blocks.DAY, blocks.MONTH, blocks.YEAR)
+        ]
     )
+    tagged = day_rows.select("*", F.inline(blocks_of_day)).drop("order_date")
+    return rollup.regroup(tagged, ["grain", "block"])
 
 
 def batch_results(tables: SalesTables, periods: DataFrame) -> DataFrame:
     """Report metrics and winners for many possibly overlapping periods at once.
 
-    Orders and lines are rolled up once to customer-day and product-day rows;
-    those are joined to a (period, day) map and summed per period. The map is
-    broadcast when a count shows it small.
+    Orders and lines are rolled up once to day-level entity rows, summed per
+    day, month and year block, and each period is covered by whole years, whole
+    months and leftover days. Joining the (period, block) list to the block rows
+    and summing per period gives the same entity rows as a direct rollup of each
+    period, with far fewer rows for long periods. The block list is bounded by
+    the request list, not by the data, and is broadcast when a count shows it
+    small.
     """
     keys = ["start_date", "end_date"]
     orders = tables.orders.where(F.col("order_date").isNotNull())
-    customer_days, product_days = rollup.rollup(orders, tables.lines, ["order_date"])
-    day_map = broadcast_if_small(request_day_map(tables, periods))
-    customers = rollup.regroup_customers(customer_days.join(day_map, "order_date"), keys)
-    products = rollup.regroup_products(product_days.join(day_map, "order_date"), keys)
-    return period_results(tables, customers, products, keys)
+    day_rows = rollup.entity_rows(orders, tables.lines, ["order_date"])
+    span = orders.agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
+    covering = broadcast_if_small(
+        blocks.period_blocks(periods.crossJoin(span), F.col("_lo"), F.col("_hi"))
+    )
+    rows = rollup.regroup(block_rows(day_rows).join(covering, ["grain", "block"]), keys)
+    return rollup.finish(rows, tables.customers, tables.products, keys)
 
 
 def sales_report_batch(tables: SalesTables, requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,29 +1,27 @@
-"""The shared rollup behind every report.
-
-One pass over orders and lines yields everything the nine period metrics and
-both rankings need:
-
-1. ``pair_level``: orders inner-joined to their lines on ``order_id`` and
-   grouped per (order, product). With a narrow period the filtered orders are
-   the small side, so the join can broadcast them (or inject a runtime filter)
-   instead of moving the line table.
-2. ``order_level``: per order, revenue, priced-line count, units, line count and
-   distinct products. Its grouping contains ``order_id`` like the pair level's,
-   so a shuffle join's partitioning is reused.
-3. ``customer_level``: per period and customer, additive counts and sums. Orders
-   without lines enter through a separate count of orders per customer, unioned
-   with the line side and summed: no outer join, which would force the line
-   table to be the broadcast side. The same columns re-aggregate by plain sums,
-   which is how day-level rows roll up into overlapping request periods.
-4. ``product_level``: per period and product, units sold.
-
-``period_totals`` turns customer-level rows into the nine metrics; the
-rankings pick winners from the customer and product levels.
+"""The shared rollup behind every report, as one chain of aggregations.
+
+Each fact table is read once (orders twice: once for the join, once for order
+counts) and every intermediate result has a single consumer, so nothing is
+recomputed for different report columns:
+
+1. Orders (tagged with a period key) are inner-joined to their lines on
+   ``order_id`` and grouped per (period, order, product). With a narrow period
+   the filtered orders are the small side: the join can broadcast them or
+   inject a runtime filter instead of moving the line table.
+2. One grouping-sets aggregation turns those pairs into per-order rows and
+   per-product rows at once.
+3. Per-order rows become customer contributions; orders without lines enter
+   through a count of orders per customer. Both are unioned with the product
+   rows and summed per (period, kind, customer, product): the *entity rows*.
+   Their columns are additive, which is how day-level rows roll up into
+   longer, overlapping periods.
+4. ``finish`` joins the customer register and the catalogue (left joins, so
+   unregistered customers still count) and computes, in one aggregation per
+   period, the nine metrics and both winners.
 
 A period key is any list of columns (a literal bound pair, a period start, or
-``order_date`` for day-level rows). Repeated customers are pre-aggregated per
-day or period before any further shuffle, so a customer with a large share of
-the orders never lands whole in one task.
+``order_date`` for day-level rows). A customer or product holding a large share
+of the rows is pre-aggregated per period before any shuffle on it.
 """
 
 from __future__ import annotations
@@ -35,17 +33,30 @@ from pyspark.sql import functions as F
 
 from omzet.functions.amounts import line_amount
 
+CUSTOMER, PRODUCT = "customer", "product"
 _LINE = "_is_line"
 
-# Additive customer-level columns; rows of finer periods re-aggregate by summing them.
-CUSTOMER_SUMS = (
-    "n_orders",
-    "n_with_lines",
-    "n_priced_orders",
-    "revenue",
-    "units",
-    "n_lines",
-    "n_pairs",
+# Additive columns of entity rows; finer periods roll up into coarser ones by summing them.
+SUMS = ("n_orders", "n_with_lines", "n_priced_orders", "revenue", "units", "n_lines", "n_pairs")
+
+METRIC_COLUMNS = (
+    "total_revenue",
+    "order_count",
+    "customer_count",
+    "order_product_pairs",
+    "units_sold",
+    "mean_revenue_per_order",
+    "mean_lines_per_order",
+    "mean_orders_per_customer",
+    "mean_revenue_per_customer",
+)
+WINNER_COLUMNS = (
+    "best_product_id",
+    "best_product_name",
+    "best_product_price",
+    "best_customer_id",
+    "best_customer_name",
+    "best_customer_spending",
 )
 
 
@@ -60,143 +71,132 @@ def line_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def pair_level(orders: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per period key, order and product, for orders with lines."""
-    joined = orders.select(*keys, "order_id", "customer_id").join(line_rows(lines), "order_id")
-    return joined.groupBy(*keys, "order_id", "customer_id", "product_id").agg(
-        F.sum("amount").alias("revenue"),
-        F.count("amount").alias("n_priced"),
-        F.sum("quantity").alias("units"),
-        F.count(_LINE).alias("n_lines"),
-    )
+def _sum_all(columns) -> list[Column]:
+    return [F.expr(f"sum({c}) AS {c}") for c in columns]
 
 
-def order_level(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per period key and order."""
-    return pairs.groupBy(*keys, "order_id", "customer_id").agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("n_priced").alias("n_priced"),
-        F.sum("units").alias("units"),
-        F.sum("n_lines").alias("n_lines"),
-        F.count(F.lit(1)).alias("n_pairs"),
+def entity_rows(orders: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Customer and product rows per period key (see the module notes)."""
+    keys = list(keys)
+    tagged = orders.select(*keys, "order_id", "customer_id")
+    pairs = (
+        tagged.join(line_rows(lines), "order_id")
+        .groupBy(*keys, "order_id", "customer_id", "product_id")
+        .agg(
+            F.expr("sum(amount) AS revenue"),
+            F.expr("count(amount) AS n_priced"),
+            F.expr("sum(quantity) AS units"),
+            F.expr(f"count({_LINE}) AS n_lines"),
+        )
     )
-
-
-def customer_level(order_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Additive line-side sums per period key and customer (null customer included)."""
-    return order_rows.groupBy(*keys, "customer_id").agg(
-        F.lit(0).cast("long").alias("n_orders"),
-        F.count(F.lit(1)).alias("n_with_lines"),
-        F.count_if(F.col("n_priced") > 0).alias("n_priced_orders"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("units").alias("units"),
-        F.sum("n_lines").alias("n_lines"),
-        F.sum("n_pairs").alias("n_pairs"),
+    both = pairs.groupingSets(
+        [[*keys, "order_id", "customer_id"], [*keys, "product_id"]],
+        *keys, "order_id", "customer_id", "product_id",
+    ).agg(
+        *_sum_all(("revenue", "n_priced", "units", "n_lines")),
+        F.expr("count(1) AS n_pairs"),
+        F.expr("grouping(product_id) = 1 AS per_order"),
     )
-
-
-def order_counts(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Orders per period key and customer, with or without lines, in customer-level shape."""
-    zero = F.lit(0).cast("long")
-    return orders.groupBy(*keys, "customer_id").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        zero.alias("n_with_lines"),
-        zero.alias("n_priced_orders"),
-        F.lit(None).cast("double").alias("revenue"),
-        F.lit(None).cast("long").alias("units"),
-        zero.alias("n_lines"),
-        zero.alias("n_pairs"),
+    contributions = both.selectExpr(
+        *keys,
+        f"IF(per_order, '{CUSTOMER}', '{PRODUCT}') AS kind",
+        "IF(per_order, customer_id, NULL) AS customer_id",
+        "IF(per_order, NULL, product_id) AS product_id",
+        "0L AS n_orders",
+        "IF(per_order, 1L, 0L) AS n_with_lines",
+        "IF(per_order AND n_priced > 0, 1L, 0L) AS n_priced_orders",
+        "IF(per_order, revenue, NULL) AS revenue",
+        "units",
+        "IF(per_order, n_lines, 0L) AS n_lines",
+        "IF(per_order, n_pairs, 0L) AS n_pairs",
     )
-
-
-def product_level(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Units per period key and product; null when every quantity is null."""
-    return pairs.groupBy(*keys, "product_id").agg(F.sum("units").alias("units"))
-
-
-def regroup_customers(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Customer-level rows of finer periods summed into coarser period keys."""
-    return rows.groupBy(*keys, "customer_id").agg(
-        *[F.sum(c).alias(c) for c in CUSTOMER_SUMS]
+    counts = tagged.groupBy(*keys, "customer_id").agg(
+        F.expr(f"'{CUSTOMER}' AS kind"),
+        F.expr("CAST(NULL AS BIGINT) AS product_id"),
+        F.expr("count(1) AS n_orders"),
+        F.expr("0L AS n_with_lines"),
+        F.expr("0L AS n_priced_orders"),
+        F.expr("CAST(NULL AS DOUBLE) AS revenue"),
+        F.expr("CAST(NULL AS BIGINT) AS units"),
+        F.expr("0L AS n_lines"),
+        F.expr("0L AS n_pairs"),
     )
+    return regroup(counts.unionByName(contributions), keys)
 
 
-def regroup_products(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Product-level rows of finer periods summed into coarser period keys."""
-    return rows.groupBy(*keys, "product_id").agg(F.sum("units").alias("units"))
+def regroup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Entity rows summed per period key (finer periods into coarser ones)."""
+    return rows.groupBy(*keys, "kind", "customer_id", "product_id").agg(*_sum_all(SUMS))
 
 
-def rollup(orders: DataFrame, lines: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Customer-level and product-level rows of period-tagged orders."""
-    pairs = pair_level(orders, lines, keys)
-    line_side = customer_level(order_level(pairs, keys), keys)
-    customers = regroup_customers(order_counts(orders, keys).unionByName(line_side), keys)
-    return customers, product_level(pairs, keys)
-
-
-def _bround_long(x: Column) -> Column:
-    return F.bround(x, 0).cast("long")
-
-
-METRIC_COLUMNS = (
-    "total_revenue",
-    "order_count",
-    "customer_count",
-    "order_product_pairs",
-    "units_sold",
-    "mean_revenue_per_order",
-    "mean_lines_per_order",
-    "mean_orders_per_customer",
-    "mean_revenue_per_customer",
+# Winner ordering: a null total first, then the largest total, then the smallest id.
+_BEST_CUSTOMER = (
+    f"min(IF(kind = '{CUSTOMER}' AND customer_id IS NOT NULL AND n_with_lines > 0 AND _registered,"
+    " named_struct('has_total', revenue IS NOT NULL, 'neg_total', -revenue, 'id', customer_id,"
+    " 'name', company_name, 'total', revenue), NULL)) AS _bc"
 )
-
-
-def period_totals(customer_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The nine period metrics per period key, from customer-level rows.
-
-    Revenue and units skip nulls; each mean uses its own denominator: orders
-    with a priced line, orders with a line, ordering customers, and customers
-    with a line. Whole-number means round half to even.
+_BEST_PRODUCT = (
+    f"min(IF(kind = '{PRODUCT}' AND _listed,"
+    " named_struct('has_total', units IS NOT NULL, 'neg_total', -units, 'id', product_id,"
+    " 'name', product_name, 'price', catalogue_price), NULL)) AS _bp"
+)
+_PERIOD_SUMS = [
+    f"sum(IF(kind = '{CUSTOMER}', revenue, NULL)) AS _revenue",
+    f"sum(IF(kind = '{CUSTOMER}', n_orders, 0L)) AS _orders",
+    f"count(IF(kind = '{CUSTOMER}', customer_id, NULL)) AS _customers",
+    f"sum(IF(kind = '{CUSTOMER}', n_pairs, 0L)) AS _pairs",
+    f"sum(IF(kind = '{CUSTOMER}', units, NULL)) AS _units",
+    f"sum(IF(kind = '{CUSTOMER}', n_priced_orders, 0L)) AS _priced_orders",
+    f"sum(IF(kind = '{CUSTOMER}', n_lines, 0L)) AS _lines",
+    f"sum(IF(kind = '{CUSTOMER}', n_with_lines, 0L)) AS _orders_with_lines",
+    f"count(IF(kind = '{CUSTOMER}' AND n_with_lines > 0, customer_id, NULL)) AS _buyers",
+    _BEST_CUSTOMER,
+    _BEST_PRODUCT,
+]
+_PERIOD_COLUMNS = [
+    "coalesce(_revenue, 0.0D) AS total_revenue",
+    "coalesce(_orders, 0L) AS order_count",
+    "CAST(_customers AS BIGINT) AS customer_count",
+    "coalesce(_pairs, 0L) AS order_product_pairs",
+    "coalesce(_units, 0L) AS units_sold",
+    "coalesce(try_divide(coalesce(_revenue, 0.0D), _priced_orders), 0.0D) AS mean_revenue_per_order",
+    "coalesce(CAST(bround(try_divide(_lines, _orders_with_lines), 0) AS BIGINT), 0L) AS mean_lines_per_order",
+    "coalesce(CAST(bround(try_divide(_orders, _customers), 0) AS BIGINT), 0L) AS mean_orders_per_customer",
+    "coalesce(try_divide(coalesce(_revenue, 0.0D), _buyers), 0.0D) AS mean_revenue_per_customer",
+    "_bp.id AS best_product_id",
+    "_bp.name AS best_product_name",
+    "_bp.price AS best_product_price",
+    "_bc.id AS best_customer_id",
+    "_bc.name AS best_customer_name",
+    "_bc.total AS best_customer_spending",
+]
+
+
+def finish(rows: DataFrame, customers: DataFrame, products: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per period key: the nine metrics and both winners (id, name, and price or spending).
+
+    Unregistered customers and unknown products still count in the metrics;
+    only the winners need the register and the catalogue. Both are joined on
+    entity rows, which hold one row per entity and period after
+    pre-aggregation.
     """
-    has_lines = F.col("n_with_lines") > 0
-    sums = customer_rows.groupBy(*keys).agg(
-        F.sum("revenue").alias("_revenue"),
-        F.sum("n_orders").alias("_orders"),
-        F.count("customer_id").alias("_customers"),
-        F.sum("n_pairs").alias("_pairs"),
-        F.sum("units").alias("_units"),
-        F.sum("n_priced_orders").alias("_priced_orders"),
-        F.sum("n_lines").alias("_lines"),
-        F.sum("n_with_lines").alias("_orders_with_lines"),
-        F.count(F.when(has_lines, F.col("customer_id"))).alias("_buyers"),
-    )
-    revenue = F.coalesce(F.col("_revenue"), F.lit(0.0))
-    return sums.select(
-        *keys,
-        revenue.alias("total_revenue"),
-        F.col("_orders").cast("long").alias("order_count"),
-        F.col("_customers").cast("long").alias("customer_count"),
-        F.col("_pairs").cast("long").alias("order_product_pairs"),
-        F.coalesce(F.col("_units"), F.lit(0)).cast("long").alias("units_sold"),
-        F.coalesce(F.try_divide(revenue, F.col("_priced_orders")), F.lit(0.0)).alias(
-            "mean_revenue_per_order"
-        ),
-        F.coalesce(
-            _bround_long(F.try_divide(F.col("_lines"), F.col("_orders_with_lines"))), F.lit(0)
-        ).alias("mean_lines_per_order"),
-        F.coalesce(
-            _bround_long(F.try_divide(F.col("_orders"), F.col("_customers"))), F.lit(0)
-        ).alias("mean_orders_per_customer"),
-        F.coalesce(F.try_divide(revenue, F.col("_buyers")), F.lit(0.0)).alias(
-            "mean_revenue_per_customer"
-        ),
+    register = customers.selectExpr("customer_id", "company_name", "true AS _registered")
+    catalogue = products.selectExpr(
+        "product_id", "product_name", "unit_price AS catalogue_price", "true AS _listed"
     )
+    named = rows.join(register, "customer_id", "left").join(catalogue, "product_id", "left")
+    sums = named.groupBy(*keys).agg(*[F.expr(e) for e in _PERIOD_SUMS])
+    return sums.selectExpr(*keys, *_PERIOD_COLUMNS)
+
+
+def period_results(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame,
+                   keys: Sequence[str]) -> DataFrame:
+    """Metrics and winners per period key of period-tagged orders."""
+    return finish(entity_rows(orders, lines, keys), customers, products, keys)
 
 
 def zero_filled(metrics: DataFrame) -> DataFrame:
     """Metric columns with nulls (periods without orders) replaced by zeros."""
-    zeros = {
-        c: F.coalesce(F.col(c), F.lit(0.0) if c.startswith(("total_revenue", "mean_revenue")) else F.lit(0).cast("long"))
-        for c in METRIC_COLUMNS
-    }
-    return metrics.withColumns(zeros)
+    doubles = {"total_revenue", "mean_revenue_per_order", "mean_revenue_per_customer"}
+    fills = {c: F.expr(f"coalesce({c}, {'0.0D' if c in doubles else '0L'})") for c in METRIC_COLUMNS}
+    return metrics.withColumns(fills)

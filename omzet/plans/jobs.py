@@ -113,21 +113,11 @@ def best_customer(spark, tables_dir, start_date=FIRST_DAY, end_date=LAST_DAY) ->
 
 
 def best_product_series(spark, tables_dir, grain="day", first_date=None, last_date=None) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    periods, _, products = metrics.series_rollup(t, grain, first_date, last_date)
-    winners = rankings.best_products(products, t.products, ["start_date"])
-    return periods.join(winners, "start_date").select(
-        "start_date", "end_date", "product_id", "product_name", "unit_price"
-    )
+    return rankings.best_product_series(_tables(spark, tables_dir), grain, first_date, last_date)
 
 
 def best_customer_series(spark, tables_dir, grain="day", first_date=None, last_date=None) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    periods, customer_rows, _ = metrics.series_rollup(t, grain, first_date, last_date)
-    winners = rankings.best_customers(customer_rows, t.customers, ["start_date"])
-    return periods.join(winners, "start_date").select(
-        "start_date", "end_date", "customer_id", "company_name", "total_spending"
-    )
+    return rankings.best_customer_series(_tables(spark, tables_dir), grain, first_date, last_date)
 
 
 def sales_report(spark, tables_dir, period_type=DEFAULT_REQUEST[0], date1=DEFAULT_REQUEST[1], date2=DEFAULT_REQUEST[2]) -> DataFrame:

@@ -16,7 +16,6 @@ two runs or a half-written one.
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
 import uuid
 
@@ -73,9 +72,8 @@ class DailyReportStore:
         )
         handled = src.scan_orders(loaded).join(days, F.col("order_date") == F.col("start_date"), "left_semi")
         handled = handled.withColumn("start_date", F.col("order_date"))
-        customers, products = rollup.rollup(handled, tables.lines, ["start_date"])
+        results = rollup.period_results(handled, tables.lines, tables.customers, tables.products, ["start_date"])
         periods = days.select(F.lit("harian").alias("type"), "start_date", F.col("start_date").alias("end_date"))
-        results = reports.period_results(dataclasses.replace(tables, orders=handled), customers, products, ["start_date"])
         rows = reports.attach(periods, results, ["start_date"])
         if commit is not None:
             kept = self.spark.read.parquet(f"{self.folder}/{commit[1]}").join(days, "start_date", "left_anti")

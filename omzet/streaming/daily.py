@@ -20,7 +20,6 @@ batch is cheap; recomputing a day reads the stored events.
 
 from __future__ import annotations
 
-import dataclasses
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from omzet.operators import reports, rollup
-from omzet.operators.rankings import best_products
 from omzet.operators.sizing import broadcast_if_small
 from omzet.sources import tables as src
 
@@ -72,14 +70,10 @@ def day_rows(tables: src.SalesTables, days: DataFrame) -> DataFrame:
     orders = tables.orders.join(days, F.col("order_date") == F.col("start_date"), "left_semi").withColumn(
         "start_date", F.col("order_date")
     )
-    customers, products = rollup.rollup(orders, tables.lines, keys)
-    scoped = dataclasses.replace(tables, orders=orders)
-    results = reports.period_results(scoped, customers, products, keys)
-    top = best_products(products, tables.products, keys).select(
-        *keys, F.col("product_id").alias("best_product_id"), F.col("unit_price").alias("best_product_price")
-    )
+    results = rollup.period_results(orders, tables.lines, tables.customers, tables.products, keys)
     periods = days.select(F.lit("harian").alias("type"), "start_date", F.col("start_date").alias("end_date"))
     report = reports.attach(periods, results, keys)
+    top = results.select(*keys, "best_product_id", F.col("best_product_price"))
     return report.join(top, keys, "left").select(*DAY_COLUMNS)
 
 

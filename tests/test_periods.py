@@ -54,7 +54,7 @@ def test_resolve(resolved, case):
 def test_literal_bounds_fold_to_constants(spark):
     from pyspark.sql import functions as F
 
-    start, end, valid = resolve(F.lit("bulanan"), F.lit("1997-05"), F.lit(None).cast("string"))
+    start, end, valid = resolve("bulanan", "1997-05", None, columns=False)
     df = spark.range(1).where(F.col("id") >= 0).select(start.alias("s"), end.alias("e"), valid.alias("v"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "1997-05-01" in plan and "1997-05-31" in plan
