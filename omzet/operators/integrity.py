@@ -59,10 +59,15 @@ def foreign_key_checks(tables: SalesTables) -> list[tuple[str, str, DataFrame, D
 
 
 def _orphans(table: str, column: str, child: DataFrame, parent: DataFrame, parent_column: str) -> DataFrame:
-    refs = child.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
-    parents = parent.select(F.col(parent_column).alias("_ref")).distinct()
+    # References are counted per value first (map-side partial aggregation), so a
+    # value held by a large share of the rows crosses the shuffle as one row per task.
+    refs = (
+        child.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
+        .groupBy("_ref").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    parents = parent.select(F.col(parent_column).alias("_ref"))
     missing = refs.join(parents, "_ref", "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("n_orphans")).select(
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_orphans")).select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "n_orphans"
     )
 
