@@ -1,21 +1,24 @@
 """The daily sales report kept current while order headers and lines stream in.
 
 Headers arrive in load order, up to 180 days after their order date; a line may
-arrive before or after its header. Both streams are unioned into one event
-stream so that one checkpoint tracks both sources. Each micro-batch:
-
-1. stores its events under ``events/batch=<id>`` (a replayed batch overwrites
-   its own folder, so a restart never duplicates rows);
-2. finds the days it touches: the order dates of new headers, and those of
-   already stored headers that new lines belong to;
-3. recomputes those days from all stored events with the batch report
-   operators, and
+arrive before or after its header. A stream-stream join on ``order_id`` pairs
+each line with its header as soon as both have arrived, whichever came first;
+Spark keeps the unmatched rows of both sides in its checkpointed state store.
+The headers and the dated lines are unioned into one event stream, and each
+micro-batch:
+
+1. stores its events under ``events/batch=<id>/month=<yyyy-MM>`` (a replayed
+   batch overwrites its own folder, so a restart never duplicates rows);
+2. takes the days it touches (every event now carries its order date);
+3. recomputes those days from the stored events of their months only (month
+   is a partition column, so other months are never read), and
 4. writes a new version of the per-day table (the previous version without the
    recomputed days, plus the new rows), committed by appending
    ``(batch_id, version)`` to a log.
 
-The per-day table is small (one row per calendar day), so rewriting it per
-batch is cheap; recomputing a day reads the stored events.
+The work of a batch is bounded by the months its rows touch, not by the
+history. Lines have no time column, so no watermark can expire join state:
+an order's header stays in the state store for lines that may still come.
 """
 
 from __future__ import annotations
@@ -51,17 +54,25 @@ DAY_COLUMNS = (*reports.REPORT_COLUMNS, "best_product_id", "best_product_price")
 
 
 def order_events(order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
-    """Headers and lines (streaming or not) as one event stream of the ``EVENTS`` shape."""
-    headers = src.scan_orders(order_headers).select(
+    """Headers, and lines dated by their header, as one stream of the ``EVENTS`` shape."""
+    headers = src.scan_orders(order_headers)
+    lines = src.scan_order_details(order_details).join(
+        headers.select("order_id", F.col("order_date").alias("line_date")), "order_id"
+    )
+    header_events = headers.select(
         F.lit(HEADER).alias("kind"), "order_id", "customer_id", "order_date",
         F.lit(None).cast("long").alias("product_id"), F.lit(None).cast("float").alias("unit_price"),
         F.lit(None).cast("long").alias("quantity"), F.lit(None).cast("float").alias("discount"),
     )
-    lines = src.scan_order_details(order_details).select(
+    line_events = lines.select(
         F.lit(LINE).alias("kind"), "order_id", F.lit(None).cast("string").alias("customer_id"),
-        F.lit(None).cast("date").alias("order_date"), "product_id", "unit_price", "quantity", "discount",
+        F.col("line_date").alias("order_date"), "product_id", "unit_price", "quantity", "discount",
     )
-    return headers.unionByName(lines)
+    return header_events.unionByName(line_events)
+
+
+def _month(d):
+    return F.coalesce(F.date_format(d, "yyyy-MM"), F.lit("none"))
 
 
 def day_rows(tables: src.SalesTables, days: DataFrame) -> DataFrame:
@@ -95,32 +106,31 @@ class StreamedDailyReport:
             return None
         return row["version"] if row else None
 
-    def _stored_events(self) -> DataFrame:
-        return self.spark.read.schema(EVENTS).parquet(self.events_dir)
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's events, recompute the days they touch, commit a new version."""
-        batch.select(*EVENTS.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.events_dir}/batch={batch_id}"
-        )
-        fresh = self.spark.read.schema(EVENTS).parquet(f"{self.events_dir}/batch={batch_id}")
-        stored = self._stored_events()
-        headers = stored.where(F.col("kind") == HEADER)
-        lines = stored.where(F.col("kind") == LINE)
-        touched_by_lines = (
-            fresh.where(F.col("kind") == LINE).select("order_id").distinct()
-            .join(headers.select("order_id", "order_date"), "order_id")
-            .select("order_date")
-        )
-        days = broadcast_if_small(
-            fresh.where(F.col("kind") == HEADER).select("order_date")
-            .unionByName(touched_by_lines)
-            .where(F.col("order_date").isNotNull())
-            .select(F.col("order_date").alias("start_date")).distinct()
+        target = f"{self.events_dir}/batch={batch_id}"
+        batch.select(*EVENTS.fieldNames()).withColumn("month", _month(F.col("order_date"))).write.mode(
+            "overwrite"
+        ).partitionBy("month").parquet(target)
+        fresh = self.spark.read.parquet(target)
+        touched = fresh.where(F.col("order_date").isNotNull()).select("order_date", "month").distinct()
+        months = [r.month for r in touched.select("month").distinct().collect()]
+        if not months:
+            return
+        days = broadcast_if_small(touched.select(F.col("order_date").alias("start_date")))
+        stored = (
+            self.spark.read.schema(T.StructType(EVENTS.fields + [
+                T.StructField("batch", T.LongType()), T.StructField("month", T.StringType())
+            ]))
+            .parquet(self.events_dir)
+            .where(F.col("month").isin(months))
+            .join(days, F.col("order_date") == F.col("start_date"), "left_semi")
         )
         tables = src.SalesTables(
-            orders=headers.select("order_id", "customer_id", "order_date"),
-            lines=lines.select("order_id", "product_id", "unit_price", "quantity", "discount"),
+            orders=stored.where(F.col("kind") == HEADER).select("order_id", "customer_id", "order_date"),
+            lines=stored.where(F.col("kind") == LINE).select(
+                "order_id", "product_id", "unit_price", "quantity", "discount"
+            ),
             customers=self.customers,
             products=self.products,
             suppliers=self.spark.createDataFrame([], "supplier_id long, company_name string"),
@@ -136,8 +146,10 @@ class StreamedDailyReport:
             F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).alias("version")
         ).write.mode("append").parquet(self.commit_dir)
 
-    def start(self, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        """Start the query over an event stream from ``order_events``."""
+    def start(self, order_headers: DataFrame, order_details: DataFrame, checkpoint: str,
+              available_now: bool = True) -> StreamingQuery:
+        """Start the query over streaming raw headers and lines (declared export schemas)."""
+        events = order_events(order_headers, order_details)
         writer = events.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()

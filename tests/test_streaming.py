@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from omzet.operators import integrity, reports
 from omzet.sources.tables import SCHEMAS
 from omzet.streaming.audit import LineKeyAudit
-from omzet.streaming.daily import StreamedDailyReport, order_events
+from omzet.streaming.daily import StreamedDailyReport
 
 from .compare import same_rows
 from .fixture import LINES, ORDERS, build
@@ -42,13 +42,13 @@ def streamed(spark):
     # First arrivals, then a stop and a restart from the checkpoint with the rest.
     _write(spark, base, "headers", 0, _headers(HEADER_CHUNKS[0]), HEADER_SCHEMA)
     _write(spark, base, "lines", 0, LINE_CHUNKS[0], line_schema)
-    events = order_events(_stream(spark, base, "headers", "order_headers"), _stream(spark, base, "lines", "order_details"))
-    store.start(events, f"{base}/checkpoint").awaitTermination()
+    store.start(_stream(spark, base, "headers", "order_headers"), _stream(spark, base, "lines", "order_details"),
+                f"{base}/checkpoint").awaitTermination()
     _write(spark, base, "headers", 1, _headers(HEADER_CHUNKS[1]), HEADER_SCHEMA)
     for i in (1, 2):
         _write(spark, base, "lines", i, LINE_CHUNKS[i], line_schema)
-    events = order_events(_stream(spark, base, "headers", "order_headers"), _stream(spark, base, "lines", "order_details"))
-    store.start(events, f"{base}/checkpoint").awaitTermination()
+    store.start(_stream(spark, base, "headers", "order_headers"), _stream(spark, base, "lines", "order_details"),
+                f"{base}/checkpoint").awaitTermination()
     return store
 
 
