@@ -36,19 +36,30 @@ def _scientific_to_plain(s: Column) -> Column:
     return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), trimmed)
 
 
+def shortest_scientific(x: Column | str) -> Column:
+    """The shortest scientific text of a double that reads back as the same double."""
+    d = (F.col(x) if isinstance(x, str) else x).cast("double")
+    candidates = [F.format_string(f"%.{p - 1}e", d) for p in _PRECISIONS]
+    return F.coalesce(*[F.when(c.cast("double") == d, c) for c in candidates], d.cast("string"))
+
+
+def plain_text(x: Column | str, scientific: Column | str) -> Column:
+    """Plain text of a double from its shortest scientific text; '0' for zero, null for null."""
+    d = (F.col(x) if isinstance(x, str) else x).cast("double")
+    sci = F.col(scientific) if isinstance(scientific, str) else scientific
+    return F.when(d.isNull(), F.lit(None).cast("string")).when(d == 0, F.lit("0")).otherwise(
+        _scientific_to_plain(sci)
+    )
+
+
 def double_text(x: Column | str) -> Column:
     """A double as the shortest decimal that reads back as the same double.
 
     Plain notation only: no exponent, no trailing zeros, no trailing point, and
     zero prints as '0'. Runs inside the JVM: the value is printed at a few
     precisions with ``format_string`` and the first text that parses back to
-    the same value is kept. Null stays null.
+    the same value is kept. Null stays null. For many columns at once, select
+    ``shortest_scientific`` first and finish with ``plain_text``, which keeps
+    the generated code small.
     """
-    d = (F.col(x) if isinstance(x, str) else x).cast("double")
-    candidates = [F.format_string(f"%.{p - 1}e", d) for p in _PRECISIONS]
-    shortest = F.coalesce(
-        *[F.when(c.cast("double") == d, c) for c in candidates], d.cast("string")
-    )
-    return F.when(d.isNull(), F.lit(None).cast("string")).when(d == 0, F.lit("0")).otherwise(
-        _scientific_to_plain(shortest)
-    )
+    return plain_text(x, shortest_scientific(x))

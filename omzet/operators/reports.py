@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omzet.functions.periods import GRAIN_TYPE, resolve
-from omzet.functions.text import double_text
+from omzet.functions.text import plain_text, shortest_scientific
 from omzet.operators import blocks, rollup
 from omzet.operators.metrics import series_results
 from omzet.operators.sizing import broadcast_if_small
@@ -201,7 +201,7 @@ def _text(column: str) -> Column:
     if column in ("start_date", "end_date"):
         return F.date_format(c, "yyyy-MM-dd")
     if column in _DOUBLES:
-        return double_text(c)
+        return plain_text(column, f"_sci_{column}")
     if column in _NAMES:
         return F.coalesce(c, F.lit("N/A"))
     return c.cast("string")
@@ -209,13 +209,16 @@ def _text(column: str) -> Column:
 
 def key_value(report: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
     """Thirteen labelled text rows per report row, in report order."""
+    printed = report.select(
+        "*", *[shortest_scientific(c).alias(f"_sci_{c}") for c in sorted(_DOUBLES)]
+    )
     rows = F.array(
         *[
             F.struct(F.lit(label).alias("key"), _text(column).alias("value"))
             for label, column in KEY_VALUE_LABELS
         ]
     )
-    return report.select(*leading, F.inline(rows))
+    return printed.select(*leading, F.inline(rows))
 
 
 def sales_report_key_value(tables: SalesTables, period_type, date1, date2=None) -> DataFrame:
