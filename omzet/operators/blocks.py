@@ -54,14 +54,12 @@ def cover(start: Column, end: Column) -> Column:
     return F.concat(_tagged(days, DAY), _tagged(months, MONTH), _tagged(years, YEAR))
 
 
-def period_blocks(periods: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """(start_date, end_date, grain, block) for each period, clipped to ``[first_day, last_day]``.
+def period_blocks(periods: DataFrame) -> DataFrame:
+    """(start_date, end_date, grain, block) covering each period of ``periods``.
 
-    ``first_day`` and ``last_day`` are columns of ``periods`` (the span where
-    data can exist), so empty stretches produce no blocks.
+    Periods with a null or reversed bound have no blocks.
     """
-    lo = F.greatest(F.col("start_date"), first_day)
-    hi = F.least(F.col("end_date"), last_day)
-    return periods.where(lo <= hi).select(
-        "start_date", "end_date", F.inline(cover(lo, hi))
+    valid = F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("start_date") <= F.col("end_date"))
+    return periods.where(valid).select(
+        "start_date", "end_date", F.inline(cover(F.col("start_date"), F.col("end_date")))
     )

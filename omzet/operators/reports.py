@@ -165,16 +165,13 @@ def batch_results(tables: SalesTables, periods: DataFrame) -> DataFrame:
     months and leftover days. Joining the (period, block) list to the block rows
     and summing per period gives the same entity rows as a direct rollup of each
     period, with far fewer rows for long periods. The block list is bounded by
-    the request list, not by the data, and is broadcast when a count shows it
-    small.
+    the request list (at most about 80 blocks plus one per year for each
+    period), not by the data, and is broadcast when a count shows it small.
     """
     keys = ["start_date", "end_date"]
     orders = tables.orders.where(F.col("order_date").isNotNull())
     day_rows = rollup.entity_rows(orders, tables.lines, ["order_date"])
-    span = orders.agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
-    covering = broadcast_if_small(
-        blocks.period_blocks(periods.crossJoin(span), F.col("_lo"), F.col("_hi"))
-    )
+    covering = broadcast_if_small(blocks.period_blocks(periods))
     rows = rollup.regroup(block_rows(day_rows).join(covering, ["grain", "block"]), keys)
     return rollup.finish(rows, tables.customers, tables.products, keys)
 

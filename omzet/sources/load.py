@@ -54,16 +54,16 @@ def load_sales_tables(spark: SparkSession, source_dir: str, target_dir: str) ->
         written, rejected = f"{target_dir}/{table}", f"{target_dir}/rejected/{table}"
         rows.where(~bad).write.mode("overwrite").parquet(written)
         rows.where(bad).write.mode("overwrite").parquet(rejected)
-        counts = (
-            spark.read.parquet(written).agg(F.count(F.lit(1)).alias("rows_written"))
-            .crossJoin(spark.read.parquet(rejected).agg(F.count(F.lit(1)).alias("rows_rejected")))
+        outcomes = (
+            spark.read.parquet(written).select(F.lit(0).alias("_rejected"))
+            .unionByName(spark.read.parquet(rejected).select(F.lit(1).alias("_rejected")))
         )
         summaries.append(
-            counts.select(
+            outcomes.agg(
                 F.lit(table).alias("table_name"),
-                (F.col("rows_written") + F.col("rows_rejected")).alias("rows_read"),
-                "rows_rejected",
-                "rows_written",
+                F.count(F.lit(1)).alias("rows_read"),
+                F.coalesce(F.sum("_rejected"), F.lit(0)).cast("long").alias("rows_rejected"),
+                F.count_if(F.col("_rejected") == 0).alias("rows_written"),
             )
         )
     return reduce(DataFrame.unionByName, summaries)
