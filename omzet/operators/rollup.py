@@ -50,14 +50,6 @@ METRIC_COLUMNS = (
     "mean_orders_per_customer",
     "mean_revenue_per_customer",
 )
-WINNER_COLUMNS = (
-    "best_product_id",
-    "best_product_name",
-    "best_product_price",
-    "best_customer_id",
-    "best_customer_name",
-    "best_customer_spending",
-)
 
 
 def line_rows(lines: DataFrame) -> DataFrame:

@@ -158,7 +158,7 @@ class StreamedDailyReport:
         """The latest committed per-day table."""
         version = self._last_version()
         if version is None:
-            return self.spark.createDataFrame([], day_schema(self.spark))
+            return self.spark.createDataFrame([], DAY_SCHEMA)
         return self.spark.read.parquet(f"{self.folder}/{version}").select(*DAY_COLUMNS)
 
     def daily_report(self) -> DataFrame:
@@ -181,13 +181,11 @@ class StreamedDailyReport:
         )
 
 
-def day_schema(spark: SparkSession) -> T.StructType:
-    types = {
-        "type": "string", "start_date": "date", "end_date": "date", "total_money": "double",
-        "total_transaction": "long", "total_product_sold": "long", "total_customer": "long",
-        "mean_money_per_transaction": "double", "mean_product_per_transaction": "long",
-        "mean_transaction_per_customer": "long", "mean_money_per_customer": "double",
-        "best_sold_product": "string", "best_customer": "string",
-        "best_product_id": "long", "best_product_price": "float",
-    }
-    return T.StructType([T.StructField(c, T._parse_datatype_string(types[c])) for c in DAY_COLUMNS])
+# Schema of the stored per-day table, in DAY_COLUMNS order.
+DAY_SCHEMA = (
+    "type string, start_date date, end_date date, total_money double, total_transaction bigint, "
+    "total_product_sold bigint, total_customer bigint, mean_money_per_transaction double, "
+    "mean_product_per_transaction bigint, mean_transaction_per_customer bigint, "
+    "mean_money_per_customer double, best_sold_product string, best_customer string, "
+    "best_product_id bigint, best_product_price float"
+)
