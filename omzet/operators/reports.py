@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from omzet.functions.periods import GRAIN_TYPE, resolve
@@ -171,9 +171,16 @@ def batch_results(tables: SalesTables, periods: DataFrame) -> DataFrame:
     keys = ["start_date", "end_date"]
     orders = tables.orders.where(F.col("order_date").isNotNull())
     day_rows = rollup.entity_rows(orders, tables.lines, ["order_date"])
-    covering = broadcast_if_small(blocks.period_blocks(periods))
-    rows = rollup.regroup(block_rows(day_rows).join(covering, ["grain", "block"]), keys)
-    return rollup.finish(rows, tables.customers, tables.products, keys)
+    covering = blocks.period_blocks(periods).withColumn(
+        "_single", F.count(F.lit(1)).over(Window.partitionBy(*keys)) == 1
+    )
+    covering = broadcast_if_small(covering)
+    joined = block_rows(day_rows).join(covering, ["grain", "block"])
+    # A period that is exactly one block (a day, a month, a year) takes that
+    # block's rows as they are; only periods of several blocks are summed.
+    whole = joined.where(F.col("_single")).select(*keys, "kind", "customer_id", "product_id", *rollup.SUMS)
+    summed = rollup.regroup(joined.where(~F.col("_single")), keys)
+    return rollup.finish(whole.unionByName(summed), tables.customers, tables.products, keys)
 
 
 def sales_report_batch(tables: SalesTables, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
