@@ -18,9 +18,10 @@ definitions mirror the DataFrame operators and are tested against them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from omzet.functions.periods import resolve_sql
+from omzet.functions.periods import resolve_sql, sql_literal
 from omzet.sources.tables import SalesTables
 
 VIEWS = {
@@ -282,16 +283,16 @@ def install_function(spark: SparkSession, statement: str, replace: bool = False)
     spark.sql(text)
 
 
-def metrics_by_sql(spark: SparkSession, start_date: str, end_date: str) -> DataFrame:
+def metrics_by_sql(spark: SparkSession, start_date: str | None, end_date: str | None) -> DataFrame:
     """One row selecting the nine metric functions for literal bounds."""
-    s, e = f"DATE '{start_date}'", f"DATE '{end_date}'"
+    s, e = (f"CAST({sql_literal(bound)} AS DATE)" for bound in (start_date, end_date))
     calls = ", ".join(f"{name}({s}, {e}) AS {name}" for name in METRIC_FUNCTIONS)
     return spark.sql(f"SELECT {s} AS start_date, {e} AS end_date, {calls}")
 
 
-def report_by_sql(spark: SparkSession, period_type: str, date1: str, date2: str | None = None) -> DataFrame:
+def report_by_sql(spark: SparkSession, period_type: str | None, date1: str | None, date2: str | None = None) -> DataFrame:
     """``SELECT * FROM sales_report(...)`` for literal arguments (date2 optional)."""
-    args = [f"'{period_type}'", f"'{date1}'"] + ([f"'{date2}'"] if date2 is not None else [])
+    args = [sql_literal(x) for x in (period_type, date1)] + ([sql_literal(date2)] if date2 is not None else [])
     return spark.sql(f"SELECT * FROM sales_report({', '.join(args)})")
 
 
@@ -324,7 +325,9 @@ def function_lifecycle(tables: SalesTables, start_date: str = "1997-01-01", end_
     try:
         install_function(spark, metric_statements()[0])
         refused = False
-    except Exception:
+    except AnalysisException as error:
+        if "ALREADY_EXISTS" not in (error.getCondition() or ""):
+            raise
         refused = True
     install_function(spark, metric_statements()[0], replace=True)
     result = metrics_by_sql(spark, start_date, end_date)

@@ -34,7 +34,7 @@ def calendar_filter(order_date: Column, period_type: Column, anchor: Column) ->
 def calendar_revenue(tables: SalesTables, period_type: str | None, anchor_date) -> DataFrame:
     """One row: type, anchor_date and the revenue of the matching orders' lines (0 if none)."""
     t, anchor = F.lit(period_type).cast("string"), as_date(anchor_date)
-    orders = tables.orders.where(F.coalesce(calendar_filter(F.col("order_date"), t, anchor), F.lit(False)))
+    orders = tables.orders.where(calendar_filter(F.col("order_date"), t, anchor))
     lines = orders.select("order_id").join(tables.lines, "order_id")
     return lines.agg(F.coalesce(F.sum(line_amount()), F.lit(0.0)).alias("total")).select(
         t.alias("type"), anchor.alias("anchor_date"), "total"

@@ -52,6 +52,18 @@ def active_customers_by_country(tables: SalesTables) -> DataFrame:
     )
 
 
+def active_customers_by_month(tables: SalesTables) -> DataFrame:
+    """Customers of every country who ordered in each calendar month, with their orders in it."""
+    orders = tables.orders.where("order_date IS NOT NULL AND customer_id IS NOT NULL")
+    counts = orders.groupBy("customer_id", F.trunc("order_date", "month").alias("month_start")).agg(
+        F.count("*").alias("jumlah_transaksi")
+    )
+    register = tables.customers.where(F.col("country").isNotNull())
+    return register.join(counts, "customer_id").select(
+        "country", "month_start", "customer_id", "company_name", "jumlah_transaksi"
+    )
+
+
 def active_customers_in_period(
     tables: SalesTables, start_date, end_date, country: str = "USA"
 ) -> DataFrame:

@@ -4,26 +4,18 @@ Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) with a
 1% relative standard deviation: a few kilobytes of state per month, merged
 across partitions, instead of shuffling every distinct value.
 
-Heavy products use mergeable frequency summaries: each partition keeps, per
-month, only its top ``k`` products by units, lowered by the (k+1)-th largest
-count (the Misra-Gries reduction). Summed across partitions the estimate never
-exceeds the true units and falls short by at most ``total / (k + 1)``; with
-k = 199 that is 0.5% of the month's units. One pass over the lines; the
-shuffle carries at most ``k`` rows per month and partition.
+Heavy products are found from exact sums, which map-side aggregation keeps small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from omzet.sources.tables import SalesTables
 
 RSD = 0.01
-SUMMARY_SIZE = 199
 # Products reported: estimated share of the month's units at or above this.
 REPORT_SHARE = 0.015
 
@@ -52,56 +44,18 @@ def approx_order_product_pairs_by_month(tables: SalesTables, rsd: float = RSD) -
     )
 
 
-_SUMMARY_SCHEMA = "month_start date, product_id long, units long, total long"
-
-
-def _partition_summaries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: pd.Series | None = None
-        for batch in batches:
-            part = batch.dropna(subset=["quantity"]).groupby(["month_start", "product_id"])["quantity"].sum()
-            sums = part if sums is None else sums.add(part, fill_value=0)
-        if sums is None or sums.empty:
-            return
-        frame = sums.rename("units").reset_index()
-        frame["total"] = frame.groupby("month_start")["units"].transform("sum")
-        frame = frame.sort_values(["month_start", "units"], ascending=[True, False])
-        frame["rank"] = frame.groupby("month_start").cumcount()
-        cut = frame[frame["rank"] == k].set_index("month_start")["units"]
-        kept = frame[frame["rank"] < k].copy()
-        kept["units"] = kept["units"] - kept["month_start"].map(cut).fillna(0)
-        kept = kept[kept["units"] > 0]
-        # Each month's total travels once per partition, on a row of its own.
-        totals = frame.drop_duplicates("month_start")[["month_start", "total"]].assign(
-            product_id=None, units=0
-        )
-        out = pd.concat([kept.assign(total=0), totals], ignore_index=True)
-        yield out[["month_start", "product_id", "units", "total"]].astype(
-            {"units": "int64", "total": "int64"}
-        )
-
-    return summarise
+def approx_top_products_by_month(tables: SalesTables) -> DataFrame:
+    """Products with at least ``REPORT_SHARE`` of their month's units, with those units.
 
-
-def approx_top_products_by_month(tables: SalesTables, k: int = SUMMARY_SIZE) -> DataFrame:
-    """Products with a large share of their month's units, with estimated units.
-
-    Every product at 2% or more of its month's units appears, none below 1%,
-    and each estimate is within 0.5% of the month's total of the true units.
+    Lines are summed by month and product before the shuffle, so the sums are exact whatever
+    the signs of the quantities; months without positive units have no shares.
     """
     lines = _months(tables).select("order_id", "month_start").join(
         tables.lines.select("order_id", "product_id", "quantity"), "order_id"
     )
-    summaries = lines.select("month_start", "product_id", "quantity").mapInPandas(
-        _partition_summaries(k), _SUMMARY_SCHEMA
-    )
-    merged = summaries.groupBy("month_start", "product_id").agg(
-        F.sum("units").alias("units"), F.sum("total").alias("total")
-    )
-    totals = merged.where(F.col("product_id").isNull()).select("month_start", F.col("total").alias("month_total"))
-    products = merged.where(F.col("product_id").isNotNull())
+    units = lines.groupBy("month_start", "product_id").agg(F.sum("quantity").alias("units"))
     return (
-        products.join(totals, "month_start")
+        units.withColumn("month_total", F.sum("units").over(Window.partitionBy("month_start")))
         .where((F.col("month_total") > 0) & (F.col("units") >= F.col("month_total") * F.lit(REPORT_SHARE)))
         .select("month_start", "product_id", F.col("units").cast("long").alias("units_estimate"))
     )

@@ -90,8 +90,10 @@ def attach(periods: DataFrame, results: DataFrame, keys: Sequence[str], leading:
     )
 
 
-def _malformed(valid: Column, what: Column) -> Column:
-    return F.when(~valid, F.raise_error(F.concat(F.lit("malformed period request: "), what)))
+def _well_formed(valid: Column, what: Column) -> Column:
+    """True, or an error. As a filter it runs whichever columns are selected later."""
+    error = F.raise_error(F.concat(F.lit("malformed period request: "), what))
+    return F.when(valid, F.lit(True)).otherwise(error.cast("boolean"))
 
 
 def sales_report(tables: SalesTables, period_type: str | None, date1: str | None, date2: str | None = None) -> DataFrame:
@@ -104,9 +106,8 @@ def sales_report(tables: SalesTables, period_type: str | None, date1: str | None
         {"start_date": start, "end_date": end}
     )
     results = rollup.period_results(orders, tables.lines, tables.customers, tables.products, keys)
-    check = _malformed(valid, F.concat_ws(" ", t, d1, d2))
-    period = tables.spark.range(1).select(
-        F.coalesce(check.cast("string"), t).alias("type"),
+    period = tables.spark.range(1).where(_well_formed(valid, F.concat_ws(" ", t, d1, d2))).select(
+        t.alias("type"),
         start.alias("start_date"),
         end.alias("end_date"),
     )

@@ -60,6 +60,12 @@ def resolve_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rejected_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The malformed requests that the batch reports set aside, as they were sent."""
+    requests = reports.resolve_requests(src.read_requests(spark, tables_dir))
+    return requests.where("NOT valid").select("request_id", "type", "date1", "date2")
+
+
 def total_revenue(spark, tables_dir, start_date=FIRST_DAY, end_date=LAST_DAY) -> DataFrame:
     return metrics.total_revenue(_tables(spark, tables_dir), start_date, end_date)
 
@@ -191,6 +197,10 @@ def active_customers_by_country(spark, tables_dir) -> DataFrame:
     return customers.active_customers_by_country(_tables(spark, tables_dir))
 
 
+def active_customers_by_month(spark, tables_dir) -> DataFrame:
+    return customers.active_customers_by_month(_tables(spark, tables_dir))
+
+
 def active_customers_in_period(spark, tables_dir, start_date=FIRST_DAY, end_date=LAST_DAY, country="USA") -> DataFrame:
     return customers.active_customers_in_period(_tables(spark, tables_dir), start_date, end_date, country)
 

@@ -119,6 +119,13 @@ def nightly_report_refresh_job(spark: SparkSession, tables_dir: str) -> DataFram
     return nightly_report_refresh(spark, tables_dir, job_folder(spark, "nightly_report_refresh"))
 
 
+_MONTHLY_SCHEMA = (
+    "type string, start_date date, end_date date, total_money double, total_transaction long, total_product_sold long, "
+    "total_customer long, mean_money_per_transaction double, mean_product_per_transaction long, "
+    "mean_transaction_per_customer long, mean_money_per_customer double, best_sold_product string, best_customer string, year int"
+)
+
+
 def _run_name() -> str:
     return f"run={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
 
@@ -141,7 +148,7 @@ def published_monthly_reports(spark: SparkSession, folder: str, first_date=None,
     run = latest_run(spark, _span_dir(folder, first_date, last_date))
     if run is None:
         raise FileNotFoundError(f"no published run under {folder}")
-    return spark.read.parquet(run).select(*reports.REPORT_COLUMNS)
+    return spark.read.schema(_MONTHLY_SCHEMA).parquet(run).select(*reports.REPORT_COLUMNS)
 
 
 def publish_monthly_reports(
