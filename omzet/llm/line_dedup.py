@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from omzet.session import job_folder
 
@@ -98,7 +99,7 @@ def _near_halves(lines: DataFrame) -> DataFrame:
     ]
     keyed = lines.select("line", F.explode(F.array(*halves)).alias("half"))
     shared = keyed.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
-    return keyed.join(shared, "half").select("line").distinct()
+    return lines.join(keyed.join(shared, "half"), "line", "left_semi")
 
 
 def near_copies(lines: DataFrame) -> DataFrame:
@@ -108,18 +109,27 @@ def near_copies(lines: DataFrame) -> DataFrame:
     """
     spark = lines.sparkSession
     folder = job_folder(spark, "near-lines")
-    lines.join(_near_halves(lines), "line").write.parquet(folder)
+    _near_halves(lines).write.parquet(folder)
     near = spark.read.schema(lines.schema).parquet(folder)
     line_type = lines.schema["line"].dataType.simpleString()
     keys = near.select("line", "text").mapInArrow(_emit, f"key long, place int, line {line_type}")
-    same_place = keys.filter("place >= 0").groupBy("key", "place").agg(F.min("line").alias("earliest"), F.count("*").alias("n"))
-    replaced = keys.join(same_place.filter("n > 1").drop("n"), ["key", "place"])
-    whole = keys.filter("place < 0").select("key", F.col("line").alias("whole"))
-    longer = keys.filter("place >= 0").groupBy("key").agg(F.min("line").alias("longer"))
-    inserted = keys.filter("place >= 0").join(whole, "key").select("line", F.col("whole").alias("earliest"))
-    deleted = whole.join(longer, "key").select(F.col("whole").alias("line"), F.col("longer").alias("earliest"))
-    found = replaced.select("line", "earliest").unionByName(inserted).unionByName(deleted)
-    found = found.filter("earliest < line").distinct()
+    # Lines are distinct, so a key is held by one line for each character that can stand at
+    # each place: the windows stay small. All three use one shuffle and one sort.
+    same_key = Window.partitionBy("key")
+    looked_up = keys.select(
+        "line",
+        F.when(F.col("place") >= 0, F.first("line").over(Window.partitionBy("key", "place").orderBy("line"))).alias("replaced"),
+        F.when(
+            F.col("place") >= 0, F.first(F.when(F.col("place") < 0, F.col("line"))).over(same_key.orderBy("place", "line"))
+        ).alias("shorter"),
+        F.when(F.col("place") < 0, F.min(F.when(F.col("place") >= 0, F.col("line"))).over(same_key)).alias("longer"),
+    )
+    found = (
+        looked_up.filter("replaced < line OR shorter < line OR longer < line")
+        .select("line", F.explode(F.array("replaced", "shorter", "longer")).alias("earliest"))
+        .filter("earliest < line")
+        .distinct()
+    )
     return (
         found.join(near, "line")
         .join(near.select(F.col("line").alias("earliest"), F.col("text").alias("other")), "earliest")
