@@ -31,6 +31,8 @@ from omzet.session import job_folder
 _PRIMES = (2_147_483_629, 2_147_483_587)
 _BASES = (1_000_003, 69_621)
 _KEYS_AT_ONCE = 200_000
+#: In place of the numbers of the lines that stay.
+_EVERY = -1
 
 
 def _powers(base: int, prime: int, n: int) -> np.ndarray:
@@ -75,8 +77,13 @@ def _rebuild(shortest: int):
         for batch in batches:
             texts, dropped = [], []
             for text, stay in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                lines, stay = (text or "").split("\n"), set(stay or ())
-                kept = [x for i, x in enumerate(lines) if i in stay or len(x.strip(" \t\r")) < shortest]
+                lines, stay, seen, kept = (text or "").split("\n"), set(stay or ()), set(), []
+                for line in lines:
+                    bare = line.strip(" \t\r")
+                    first = bare not in seen and len(seen) in stay
+                    seen.add(bare)
+                    if first or len(bare) < shortest or _EVERY in stay:
+                        kept.append(line)
                 texts.append(text if len(kept) == len(lines) else "\n".join(kept))
                 dropped.append(len(lines) - len(kept))
             yield pa.RecordBatch.from_arrays(
@@ -142,13 +149,18 @@ def near_copies(lines: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
     """Per document: its text without the lines that stand earlier, and how many went."""
     rows = docs.select("doc_id", "text")
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.trim(line, F.lit(" \t\r")))
     lines = (
         rows.filter("doc_id IS NOT NULL")
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "text"))
-        .withColumn("text", F.trim("text", F.lit(" \t\r")))
+        .select("doc_id", F.posexplode(F.array_distinct(trimmed)).alias("place", "text"))
         .filter(F.char_length("text") >= shortest)
     )
-    first = lines.groupBy("text").agg(F.min(F.struct("doc_id", "place")).alias("line"))
+    # A document has each line once here, so its id alone tells the earliest copy.
+    first = (
+        lines.groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("place", "doc_id").alias("place"))
+        .select(F.struct("doc_id", "place").alias("line"), "text")
+    )
     folder = job_folder(docs.sparkSession, "distinct-lines")
     first.select("line", "text").write.parquet(folder)
     distinct = docs.sparkSession.read.schema(first.select("line", "text").schema).parquet(folder)
@@ -158,7 +170,7 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
         .groupBy(F.col("line.doc_id").alias("doc_id"))
         .agg(F.collect_list("line.place").alias("stay"))
     )
-    unnamed = F.when(F.col("doc_id").isNull(), F.sequence(F.lit(0), F.size(F.split("text", "\n"))))
+    unnamed = F.when(F.col("doc_id").isNull(), F.array(F.lit(_EVERY)))
     whole = rows.join(stay, "doc_id", "left").withColumn("stay", F.coalesce("stay", unnamed))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return whole.mapInArrow(_rebuild(shortest), f"doc_id {id_type}, text string, dropped_lines int")
