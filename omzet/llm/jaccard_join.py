@@ -68,10 +68,14 @@ def _word_code(word: str) -> int:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, key of the set, minimum hashes as 64 unsigned shorts)."""
+    """(doc_id, key of the set, minimum hashes as 64 unsigned shorts, 16 more bits of each).
+
+    The first bits tell how alike two texts are. A tree needs all 32: with fewer, unrelated texts
+    would meet in its nodes, the more often the larger the corpus.
+    """
     known: dict[str, int] = {}
     for batch in batches:
-        ids, keys, least = [], [], []
+        ids, keys, least, more = [], [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             found = shingles(text.as_py(), known)
             if doc is None or not len(found):
@@ -81,12 +85,19 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 minima = np.minimum(minima, _mix(part[:, None] * _ODD[:_HASHES] + _ODD[_HASHES:]).min(0))
             ids.append(doc)
             keys.append(f"{len(found):x}-{_word_code(found.tobytes().hex()):x}")
-            least.append((_mix(minima) >> np.uint64(48)).astype(np.uint16).tobytes())
+            bits = _mix(minima)
+            least.append((bits >> np.uint64(48)).astype(np.uint16).tobytes())
+            more.append((bits >> np.uint64(32)).astype(np.uint16).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(keys, pa.string()), pa.array(least, pa.binary())], ["doc_id", "set", "sketch"]
+            [pa.array(ids, pa.int64()), pa.array(keys, pa.string()), pa.array(least, pa.binary()), pa.array(more, pa.binary())],
+            ["doc_id", "set", "sketch", "more"],
         )
 
 
+def _shorts(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, _HASHES)
+
+
 def trees_for(recall: float, threshold: float) -> int:
     """How many trees find a pair at the threshold with the given chance, down to the last level."""
     missed = 0.0
@@ -96,22 +107,21 @@ def trees_for(recall: float, threshold: float) -> int:
 
 
 def _split(threshold: float):
-    """Send each (node, doc_id, sketch) to the children of its node."""
+    """Send each document of (node, doc_id, sketch, more) to children of its node: (node, doc_id)."""
     chosen = np.uint64(int(2**64 / (threshold * _HASHES)))
     places = np.arange(1, _HASHES + 1, dtype=np.uint64) * _ODD[2]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            sketch = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(-1, _HASHES)
+            sketch, more = _shorts(batch.column(2)), _shorts(batch.column(3))
             for rows in np.array_split(np.arange(len(nodes)), 1 + len(nodes) // 20_000):
                 row, place = np.nonzero(_mix(_mix(nodes[rows, None] + places)) < chosen)
                 row = rows[row]
-                child = _mix(_mix(nodes[row] * _ODD[3] + places[place]) + sketch[row, place])
-                ids = pa.array(row)
+                least = sketch[row, place].astype(np.uint64) << np.uint64(16) | more[row, place]
+                child = _mix(_mix(nodes[row] * _ODD[3] + places[place]) + least)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(child.view(np.int64)), batch.column(1).take(ids), batch.column(2).take(ids)],
-                    ["node", "doc_id", "sketch"],
+                    [pa.array(child.view(np.int64)), batch.column(1).take(pa.array(row))], ["node", "doc_id"]
                 )
 
     return split
@@ -121,16 +131,15 @@ def _buckets(sketches: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Documents in tree nodes that are to be compared: (node, doc_id, sketch, n)."""
     spark, folder = sketches.sparkSession, job_folder(sketches.sparkSession, "chosen-paths")
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees_for(recall, threshold)).cast("long")))
-    level, done = sketches.select(roots.alias("node"), "doc_id", "sketch"), None
+    level, done = sketches.select(roots.alias("node"), "doc_id", "sketch", "more"), None
     for depth in range(_DEPTH):
-        split = level.mapInArrow(_split(threshold), "node long, doc_id long, sketch binary")
-        split.select("node", "doc_id").write.parquet(f"{folder}/{depth}")
+        level.mapInArrow(_split(threshold), "node long, doc_id long").write.parquet(f"{folder}/{depth}")
         placed = spark.read.parquet(f"{folder}/{depth}")
         sizes = placed.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
-        sized = placed.join(sizes, "node").join(sketches, "doc_id").select("node", "doc_id", "sketch", "n")
-        ready = sized if depth == _DEPTH - 1 else sized.filter(F.col("n") <= _SMALL)
+        sized = placed.join(sizes, "node").join(sketches, "doc_id").select("node", "doc_id", "sketch", "more", "n")
+        ready = (sized if depth == _DEPTH - 1 else sized.filter(F.col("n") <= _SMALL)).drop("more")
         done = ready if done is None else done.unionByName(ready)
-        level = sized.filter(F.col("n") > _SMALL).select("node", "doc_id", "sketch")
+        level = sized.filter(F.col("n") > _SMALL).select("node", "doc_id", "sketch", "more")
     return done
 
 
@@ -227,11 +236,11 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     """
     spark, folder = docs.sparkSession, job_folder(docs.sparkSession, "similar-documents")
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    rows.mapInArrow(_sketches, "doc_id long, set string, sketch binary").write.parquet(f"{folder}/sketches")
+    rows.mapInArrow(_sketches, "doc_id long, set string, sketch binary, more binary").write.parquet(f"{folder}/sketches")
     sketched = spark.read.parquet(f"{folder}/sketches")
     first = sketched.groupBy("set").agg(F.min("doc_id").alias("representative"))
     copies = sketched.select("doc_id", "set").join(first, "set").select("doc_id", "representative")
-    distinct = sketched.join(first.select(F.col("representative").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "sketch")
+    distinct = sketched.join(first.select(F.col("representative").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "sketch", "more")
 
     edges = "a long, links long, b long"
     near = _in_blocks(_buckets(distinct, threshold, recall), "node", "sketch").mapInArrow(
