@@ -71,8 +71,9 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = tokens_of(text.as_py())
             if len(known) > 1_000_000:
                 known.clear()
-            for word in set(tokens) - known.keys():
-                known[word] = zlib.crc32(word) % CLASSES
+            for word in tokens:
+                if word not in known:
+                    known[word] = zlib.crc32(word) % CLASSES
             out.append(np.array([known[w] for w in tokens], np.uint16).tobytes())
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, pa.binary())], ["doc_id", "held_out", "classes"])
 
