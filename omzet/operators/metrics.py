@@ -137,7 +137,7 @@ def period_metrics(tables: SalesTables, start_date, end_date) -> DataFrame:
     """All nine metrics for one period, in one row, from one pass of the rollup."""
     start, end = as_date(start_date), as_date(end_date)
     orders = orders_in_period(tables, start, end).withColumns({"start_date": start, "end_date": end})
-    results = rollup.period_results(orders, tables.lines, tables.customers, tables.products, _KEYS)
+    results = rollup.finish_metrics(rollup.entity_rows(orders, tables.lines, _KEYS), _KEYS)
     period = tables.spark.range(1).select(start.alias("start_date"), end.alias("end_date"))
     return rollup.zero_filled(period.join(results, _KEYS, "left")).select(*_KEYS, *rollup.METRIC_COLUMNS)
 
@@ -192,7 +192,9 @@ def series_results(tables: SalesTables, grain: str, first_date=None, last_date=N
 
 def period_metrics_series(tables: SalesTables, grain: str, first_date=None, last_date=None) -> DataFrame:
     """All nine metrics for every period of a grain touching a span, empty ones as zeros."""
-    periods, results = series_results(tables, grain, first_date, last_date)
+    periods = series_periods(tables, grain, first_date, last_date)
+    orders = series_orders(tables, grain, first_date, last_date)
+    results = rollup.finish_metrics(rollup.entity_rows(orders, tables.lines, ["start_date"]), ["start_date"])
     return rollup.zero_filled(periods.join(results, "start_date", "left")).select(
         *_KEYS, *rollup.METRIC_COLUMNS
     )

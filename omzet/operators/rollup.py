@@ -15,9 +15,11 @@ recomputed for different report columns:
    rows and summed per (period, kind, customer, product): the *entity rows*.
    Their columns are additive, which is how day-level rows roll up into
    longer, overlapping periods.
-4. ``finish`` joins the customer register and the catalogue (left joins, so
-   unregistered customers still count) and computes, in one aggregation per
-   period, the nine metrics and both winners.
+4. ``finish`` marks the entities that are registered or in the catalogue with
+   one lookup on the entity key (a left join, so unregistered customers still
+   count), computes the nine metrics and both winners in one aggregation per
+   period, and fetches names for the winners alone. ``finish_metrics`` needs no
+   lookup at all.
 
 A period key is any list of columns (a literal bound pair, a period start, or
 ``order_date`` for day-level rows). A customer or product holding a large share
@@ -123,14 +125,13 @@ def regroup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 # Winner ordering: a null total first, then the largest total, then the smallest id.
 _BEST_CUSTOMER = (
-    f"min(IF(kind = '{CUSTOMER}' AND customer_id IS NOT NULL AND n_with_lines > 0 AND _registered,"
+    f"min(IF(kind = '{CUSTOMER}' AND customer_id IS NOT NULL AND n_with_lines > 0 AND _known,"
     " named_struct('has_total', revenue IS NOT NULL, 'neg_total', -revenue, 'id', customer_id,"
-    " 'name', company_name, 'total', revenue), NULL)) AS _bc"
+    " 'total', revenue), NULL)) AS _bc"
 )
 _BEST_PRODUCT = (
-    f"min(IF(kind = '{PRODUCT}' AND _listed,"
-    " named_struct('has_total', units IS NOT NULL, 'neg_total', -units, 'id', product_id,"
-    " 'name', product_name, 'price', catalogue_price), NULL)) AS _bp"
+    f"min(IF(kind = '{PRODUCT}' AND _known,"
+    " named_struct('has_total', units IS NOT NULL, 'neg_total', -units, 'id', product_id), NULL)) AS _bp"
 )
 _PERIOD_SUMS = [
     f"sum(IF(kind = '{CUSTOMER}', revenue, NULL)) AS _revenue",
@@ -142,10 +143,8 @@ _PERIOD_SUMS = [
     f"sum(IF(kind = '{CUSTOMER}', n_lines, 0L)) AS _lines",
     f"sum(IF(kind = '{CUSTOMER}', n_with_lines, 0L)) AS _orders_with_lines",
     f"count(IF(kind = '{CUSTOMER}' AND n_with_lines > 0, customer_id, NULL)) AS _buyers",
-    _BEST_CUSTOMER,
-    _BEST_PRODUCT,
 ]
-_PERIOD_COLUMNS = [
+_METRICS = [
     "coalesce(_revenue, 0.0D) AS total_revenue",
     "coalesce(_orders, 0L) AS order_count",
     "CAST(_customers AS BIGINT) AS customer_count",
@@ -155,30 +154,47 @@ _PERIOD_COLUMNS = [
     "coalesce(CAST(bround(try_divide(_lines, _orders_with_lines), 0) AS BIGINT), 0L) AS mean_lines_per_order",
     "coalesce(CAST(bround(try_divide(_orders, _customers), 0) AS BIGINT), 0L) AS mean_orders_per_customer",
     "coalesce(try_divide(coalesce(_revenue, 0.0D), _buyers), 0.0D) AS mean_revenue_per_customer",
-    "_bp.id AS best_product_id",
-    "_bp.name AS best_product_name",
-    "_bp.price AS best_product_price",
-    "_bc.id AS best_customer_id",
-    "_bc.name AS best_customer_name",
-    "_bc.total AS best_customer_spending",
 ]
 
 
+def _known_entities(register: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The entity keys that can win: one row per registered customer and catalogue product."""
+    customers = register.selectExpr(f"'{CUSTOMER}' AS kind", "customer_id", "CAST(NULL AS BIGINT) AS product_id")
+    products = catalogue.selectExpr(f"'{PRODUCT}' AS kind", "CAST(NULL AS STRING) AS customer_id", "product_id")
+    return customers.unionByName(products).withColumn("_known", F.lit(True))
+
+
 def finish(rows: DataFrame, customers: DataFrame, products: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per period key: the nine metrics and both winners (id, name, and price or spending).
 
-    Unregistered customers and unknown products still count in the metrics;
-    only the winners need the register and the catalogue. Both are joined on
-    entity rows, which hold one row per entity and period after
-    pre-aggregation.
+    Unregistered customers and unknown products still count in the metrics. A
+    customer or product that is listed twice counts once, under its first name.
     """
-    register = customers.selectExpr("customer_id", "company_name", "true AS _registered")
-    catalogue = products.selectExpr(
-        "product_id", "product_name", "unit_price AS catalogue_price", "true AS _listed"
+    register = customers.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.expr("min(company_name) AS name"))
+    catalogue = products.where("product_id IS NOT NULL").groupBy("product_id").agg(
+        F.expr("min(struct(product_name AS name, unit_price AS price)) AS first")
+    )
+    known = _known_entities(register, catalogue).alias("known")
+    # Null-safe on all three, so that rows spread over the join's partitions by customer and product.
+    same = F.expr(
+        "rows.kind = known.kind AND rows.customer_id <=> known.customer_id AND rows.product_id <=> known.product_id"
+    )
+    marked = rows.alias("rows").join(known, same, "left").select("rows.*", "_known")
+    sums = marked.groupBy(*keys).agg(*[F.expr(e) for e in (*_PERIOD_SUMS, _BEST_CUSTOMER, _BEST_PRODUCT)])
+    winners = sums.selectExpr(
+        *keys, *_METRICS, "_bp.id AS best_product_id", "_bc.id AS best_customer_id", "_bc.total AS best_customer_spending"
     )
-    named = rows.join(register, "customer_id", "left").join(catalogue, "product_id", "left")
-    sums = named.groupBy(*keys).agg(*[F.expr(e) for e in _PERIOD_SUMS])
-    return sums.selectExpr(*keys, *_PERIOD_COLUMNS)
+    names = register.selectExpr("customer_id AS best_customer_id", "name AS best_customer_name")
+    goods = catalogue.selectExpr(
+        "product_id AS best_product_id", "first.name AS best_product_name", "first.price AS best_product_price"
+    )
+    return winners.join(names, "best_customer_id", "left").join(goods, "best_product_id", "left")
+
+
+def finish_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per period key: the nine metrics, from the customer rows alone."""
+    sums = rows.where(F.col("kind") == CUSTOMER).groupBy(*keys).agg(*[F.expr(e) for e in _PERIOD_SUMS])
+    return sums.selectExpr(*keys, *_METRICS)
 
 
 def period_results(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame,

@@ -1,6 +1,7 @@
 """Known answers on the hand-made dataset: denominators, rounding, ties, nulls."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 
@@ -53,6 +54,21 @@ def test_winners(tables, period):
         assert (buyers[0].company_name, buyers[0].total_spending) == customer
 
 
+def test_repeated_register_rows_leave_the_report_unchanged(tables):
+    twice = replace(
+        tables,
+        customers=tables.customers.unionByName(tables.customers),
+        products=tables.products.unionByName(tables.products),
+    )
+    expected = reports.sales_report(tables, "tahunan", "1997").collect()
+    assert reports.sales_report(twice, "tahunan", "1997").collect() == expected
+
+
+def test_period_metrics_read_no_register(tables):
+    missing = replace(tables, customers=None, products=None)
+    assert metrics.period_metrics(missing, D(1997, 1, 1), D(1997, 1, 31)).count() == 1
+
+
 def test_best_product_shows_catalogue_price(tables):
     row = rankings.best_product(tables, "1997-01-01", "1997-01-01").first()
     assert (row.product_id, row.product_name, row.unit_price) == (1, "Tea", 11.0)
