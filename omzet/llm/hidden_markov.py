@@ -1,36 +1,46 @@
 """Hidden Markov language model over whole texts.
 
-Hidden states follow each other and emit word classes; a class (a hash bucket of words) emits
-its words by their smoothed counts. States and emissions are trained by Baum-Welch: each pass
-sums the expected counts of all training texts across the cluster. The likelihood of a text is
-exact, from a scaled forward recursion; long texts are cut into stretches whose transfer
-matrices are worked out side by side and then chained.
+Hidden states follow each other and emit words. States and emissions are trained by
+Baum-Welch: each pass sums the expected count of every word in every state over all training
+texts. Texts are held in groups, each with a list of its words; the lists are Spark tables that
+grow with the corpus, and carry the sums from one pass to the next. The likelihood of a text is exact, from a scaled forward
+recursion; long texts are cut into stretches whose transfer matrices are worked out side by
+side and then chained.
+
+A word that was never learned has the same probability in every state, so with a single state
+the model is the single-word model with one added to each count.
 
 A-Z are lower-cased; tokens are runs without ASCII white space, then one end token. Null and
-empty texts are the end token alone. Document ids must be unique.
+empty texts are the end token alone.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from omzet.session import job_folder
 
-CLASSES = 8192
 STATES = 4
 ROUNDS = 4
 _STRETCH = 64
+#: Steps after which products of probabilities are scaled, well before they leave the range of a float.
+_SCALED = 8
 _TOKENS_AT_ONCE = 400_000
-_GROUP_TOKENS = 3_000_000
+_GROUP_TOKENS = 1_000_000
 _END = b"\n"
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+_COUNTS = [f"n{s}" for s in range(STATES)]
+_LISTS = ", ".join(["part long, word binary, place int, n long", *(f"{c} float" for c in _COUNTS)])
+_GROUPED = "part long, doc_id long, held_out boolean, size long, tokens binary, word binary, place int, n long"
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -42,191 +52,209 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 7 == 2, F.lit(False))
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each token occurs in ``docs``: (word, n)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in _and_end(batches):
-            for text in batch.column(0) if batch is not None else ():
-                seen.update(tokens_of(text.as_py()))
-            if batch is None or len(seen) > 1_000_000:
-                yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-                seen.clear()
-
-    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
+def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in groups of a bounded number of tokens.
 
-def _and_end(batches: Iterator) -> Iterator:
-    yield from batches
-    yield None
-
-
-def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text as the classes of its tokens, two bytes each."""
-    known: dict[bytes, int] = {}
+    A group has a row for each text, with its tokens as places in the group's word list, and a
+    row for each word, with its place and its count in the texts to learn from.
+    """
+    first, groups = TaskContext.get().partitionId() << 32, 0
+    names = [field.split()[0] for field in _GROUPED.split(", ")]
+    types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int64()]
+
+    def rows(n: int, /, **columns) -> pa.RecordBatch:
+        columns["part"] = np.full(n, first + groups)
+        return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(n, t) for c, t in zip(names, types)], names)
+
+    def listed() -> Iterator[pa.RecordBatch]:
+        tokens = [x.astype(np.uint16 if len(places) <= 1 << 16 else np.uint32).tobytes() for x in texts]
+        yield rows(len(texts), doc_id=ids, held_out=unseen, size=[len(x) for x in texts], tokens=tokens)
+        learned = np.concatenate([np.zeros(0, np.uint32), *(x for x, out in zip(texts, unseen) if not out)])
+        n = np.bincount(learned, minlength=len(places))
+        yield rows(len(places), word=list(places), place=np.arange(len(places)), n=n)
+
+    places, ids, unseen, texts, size = defaultdict(), [], [], [], 0
+    places.default_factory = places.__len__
     for batch in batches:
-        out = []
-        for text in batch.column(2):
+        for doc_id, out, text in zip(*batch.columns):
             tokens = tokens_of(text.as_py())
-            if len(known) > 1_000_000:
-                known.clear()
-            for word in tokens:
-                if word not in known:
-                    known[word] = zlib.crc32(word) % CLASSES
-            out.append(np.array([known[w] for w in tokens], np.uint16).tobytes())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, pa.binary())], ["doc_id", "held_out", "classes"])
+            texts.append(np.fromiter(map(places.__getitem__, tokens), np.uint32, len(tokens)))
+            ids.append(doc_id.as_py())
+            unseen.append(out.as_py())
+            size += len(tokens)
+            if size >= _GROUP_TOKENS:
+                yield from listed()
+                groups, size = groups + 1, 0
+                for x in (places, ids, unseen, texts):
+                    x.clear()
+    if texts:
+        yield from listed()
 
 
 class Model:
-    """Start, transition and emission probabilities; emission has a row for each class."""
+    """Start, transition and emission probabilities; emission has a row for each word."""
 
     def __init__(self, start: np.ndarray, step: np.ndarray, emit: np.ndarray):
         self.start, self.step, self.emit = start, step, emit
 
-    def _stretches(self, texts: list[np.ndarray]):
-        """Texts cut into stretches; what is beyond a text's end leaves the state as it is."""
-        sizes = np.array([len(t) for t in texts])
+    def forward(self, texts: list[np.ndarray]):
+        """Natural log likelihood of each text, with what a backward pass needs.
+
+        Texts are cut into stretches, the longest first, so that the stretches with a t-th token
+        are the first ones for every t. All arrays have the states before the stretches.
+        """
+        k, sizes = len(self.start), np.array([len(t) for t in texts])
         counts = -(-sizes // _STRETCH)
         first = np.cumsum(counts) - counts
-        classes = np.full(counts.sum() * _STRETCH, -1, np.int64)
-        for t, at in zip(texts, first * _STRETCH):
-            classes[at : at + len(t)] = t
-        return classes.reshape(-1, _STRETCH), first, counts
-
-    def _transfer(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each stretch, the scaled matrix from the state before it to the last one, and its log scale."""
-        n, k = len(classes), len(self.start)
-        matrix, scale = np.tile(np.eye(k), (n, 1, 1)), np.zeros(n)
-        for t in range(_STRETCH):
-            rows = np.flatnonzero(classes[:, t] >= 0)
-            if not len(rows):
-                break
-            new = (matrix[rows] @ self.step) * self.emit[classes[rows, t]][:, None, :]
-            size = new.max((1, 2))
-            matrix[rows], scale[rows] = new / size[:, None, None], scale[rows] + np.log(size)
-        return matrix, scale
-
-    def forward(self, texts: list[np.ndarray]):
-        """Natural log likelihood of each text, with what a backward pass needs."""
-        classes, first, counts = self._stretches(texts)
-        matrix, scale = self._transfer(classes)
-        before = np.zeros((len(classes), len(self.start)))
-        state, total = np.tile(self.start, (len(texts), 1)), np.zeros(len(texts))
+        number = np.arange(counts.sum()) - np.repeat(first, counts)
+        lengths = np.minimum(np.repeat(sizes, counts) - number * _STRETCH, _STRETCH)
+        begins = np.repeat(np.cumsum(sizes) - sizes, counts) + number * _STRETCH
+        order = np.argsort(-lengths, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        live = [int(n) for n in np.searchsorted(-lengths[order], -np.arange(_STRETCH), "left")]
+        tokens = np.concatenate(texts)[np.concatenate([begins[order[:n]] + t for t, n in enumerate(live)])]
+        emitted = np.ascontiguousarray(self.emit[tokens].T)
+        ends = np.cumsum(live)
+        steps = [(n, slice(end - n, end)) for n, end in zip(live, ends) if n]
+
+        matrix, scale = np.repeat(np.eye(k)[:, :, None], len(order), 2), np.zeros(len(order))
+        for t, (n, at) in enumerate(steps):
+            matrix[:, :, :n] = (self.step.T @ matrix[:, :, :n]) * emitted[:, at]
+            if t % _SCALED == _SCALED - 1 or t == len(steps) - 1:
+                size = matrix[:, :, :n].max((0, 1))
+                matrix[:, :, :n] /= size
+                scale[:n] += np.log(size)
+
+        before = np.zeros((k, len(order)))
+        state, total = np.repeat(self.start[:, None], len(texts), 1), np.zeros(len(texts))
         for i in range(counts.max(initial=0)):
             rows = np.flatnonzero(counts > i)
-            at = first[rows] + i
-            before[at] = state[rows]
-            new = (state[rows][:, None, :] @ matrix[at])[:, 0]
-            size = new.sum(1)
-            state[rows], total[rows] = new / size[:, None], total[rows] + np.log(size) + scale[at]
-        return total, classes, first, counts, matrix, before
+            at = rank[first[rows] + i]
+            before[:, at] = state[:, rows]
+            new = (state[:, None, rows] * matrix[:, :, at]).sum(0)
+            size = new.sum(0)
+            state[:, rows], total[rows] = new / size, total[rows] + np.log(size) + scale[at]
+        return total, counts, first, rank, steps, tokens, emitted, matrix, before
 
     def expected(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected starts, transitions and emissions of the texts."""
-        _, classes, first, counts, matrix, before = self.forward(texts)
-        n, k = len(classes), len(self.start)
-        after, state = np.ones((n, k)), np.ones((len(texts), k))
+        _, counts, first, rank, steps, tokens, emitted, matrix, before = self.forward(texts)
+        k = len(self.start)
+        beta, state = np.ones_like(before), np.ones((k, len(texts)))
         for i in range(counts.max(initial=0) - 1, -1, -1):
             rows = np.flatnonzero(counts > i)
-            at = first[rows] + i
-            after[at] = state[rows]
-            new = (matrix[at] @ state[rows][:, :, None])[:, :, 0]
-            state[rows] = new / new.max(1, keepdims=True)
-        alpha = np.empty((_STRETCH + 1, n, k))
-        alpha[0] = before
-        for t in range(_STRETCH):
-            live = classes[:, t] >= 0
-            new = np.where(live[:, None], (alpha[t] @ self.step) * self.emit[classes[:, t]], alpha[t])
-            alpha[t + 1] = new / new.sum(1, keepdims=True)
-        steps, emitted, beta = np.zeros((k, k)), np.zeros_like(self.emit), after
-        for t in range(_STRETCH - 1, -1, -1):
-            rows = np.flatnonzero(classes[:, t] >= 0)
-            ahead = self.emit[classes[rows, t]] * beta[rows]
-            back = ahead @ self.step.T
-            weight = (alpha[t][rows] * back).sum(1, keepdims=True)
-            steps += self.step * ((alpha[t][rows] / weight).T @ ahead)
-            here = (alpha[t][rows] @ self.step) * ahead / weight
-            for s in range(k):
-                emitted[:, s] += np.bincount(classes[rows, t], here[:, s], len(self.emit))
-            beta[rows] = back / back.max(1, keepdims=True)
-        starts = before[first] * beta[first]
-        return (starts / starts.sum(1, keepdims=True)).sum(0), steps, emitted
-
-
-def _portions(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Batches cut so that each holds a bounded number of tokens."""
-    for batch in batches:
-        texts = [np.frombuffer(x.as_py(), np.uint16) for x in batch.column(column)]
-        ends, low = np.cumsum([len(t) for t in texts]), 0
-        while low < len(texts):
-            spent = ends[low - 1] if low else 0
-            high = max(low + 1, int(np.searchsorted(ends, spent + _TOKENS_AT_ONCE)))
-            yield batch.slice(low, high - low), texts[low:high]
-            low = high
-
-
-def train(texts: DataFrame, class_totals: np.ndarray, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch over ``texts`` (classes). What comes back has a fixed size: states times classes."""
-    random = np.random.default_rng(1)
-    emit = (class_totals[:, None] + 1) * random.uniform(0.5, 1.5, (CLASSES, STATES))
-    step = np.eye(STATES) * 0.9 + 0.1 / STATES
-    model = Model(np.full(STATES, 1 / STATES), step / step.sum(1, keepdims=True), emit / emit.sum(0))
-    for _ in range(rounds):
-
-        def count(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(STATES + STATES**2 + CLASSES * STATES)
-            for _, portion in _portions(batches, 0):
-                total += np.concatenate([x.ravel() for x in model.expected(portion)])
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], ["place", "n"])
-
-        summed = texts.select("classes").mapInArrow(count, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-        total = np.zeros(STATES + STATES**2 + CLASSES * STATES)
-        total[summed["place"]] = summed["n"]
-        start, step, emit = np.split(total, [STATES, STATES + STATES**2])
-        start, step, emit = start + 1, step.reshape(STATES, STATES) + 1, emit.reshape(CLASSES, STATES) + 0.01
-        model = Model(start / start.sum(), step / step.sum(1, keepdims=True), emit / emit.sum(0))
-    return model
-
-
-def _word_sums(docs: DataFrame, counts: DataFrame, groups: int) -> DataFrame:
-    """Per document, what depends on each of its words' counts: (doc_id, log_counts, n_known).
-
-    Documents are dealt into groups; a group asks once for each of its words, with the list of
-    places in the group that hold it, so that frequent words cost a row for each group.
+            at = rank[first[rows] + i]
+            beta[:, at] = state[:, rows]
+            new = (matrix[:, :, at] * state[None, :, rows]).sum(1)
+            state[:, rows] = new / new.max(0)
+        alpha, reached = before.copy(), np.empty_like(emitted)
+        came = np.empty_like(emitted)
+        for n, at in steps:
+            came[:, at] = alpha[:, :n]
+            reached[:, at] = self.step.T @ alpha[:, :n]
+            new = reached[:, at] * emitted[:, at]
+            alpha[:, :n] = new / new.sum(0)
+        moves = np.zeros((k, k))
+        for n, at in reversed(steps):
+            ahead = emitted[:, at] * beta[:, :n]
+            back = self.step @ ahead
+            ahead /= (came[:, at] * back).sum(0)
+            moves += came[:, at] @ ahead.T
+            reached[:, at] *= ahead
+            beta[:, :n] = back / back.max(0)
+        at = rank[first]
+        starts = before[:, at] * beta[:, at]
+        words = np.stack([np.bincount(tokens, here, len(self.emit)) for here in reached], 1)
+        return (starts / starts.sum(0)).sum(1), self.step * moves, words
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark remove each write's shuffle files as it ends, so that the passes don't add up on disk."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+class _Learned:
+    """What a pass has learned: starts, transitions, and the word lists of all groups.
+
+    A list has the corpus-wide count ``n`` of each of its words, and the expected ones by state.
     """
 
-    def ask(table: pa.Table) -> pa.Table:
-        held = defaultdict(list)
-        for place, text in enumerate(table.column("text")):
-            for word in tokens_of(text.as_py()):
-                held[word].append(place)
-        places = pa.array([np.array(x, np.uint32).tobytes() for x in held.values()], pa.binary())
-        ids = np.array(table.column("doc_id").to_pylist(), np.int64).tobytes()
-        group = table.column("part")[0].as_py()
-        rows = {
-            "part": pa.array([group] * (len(held) + 1), pa.int64()),
-            "word": pa.array([*held, None], pa.binary()),
-            "places": pa.array([*places.to_pylist(), ids], pa.binary()),
-        }
-        return pa.table(rows)
-
-    def gather(table: pa.Table) -> pa.Table:
-        counted = table.column("n").to_pylist()
-        places = table.column("places").to_pylist()
-        named = table.column("word").to_pylist().index(None)
-        ids = np.frombuffer(places.pop(named), np.int64)
-        counted.pop(named)
-        held = np.frombuffer(b"".join(places), np.uint32)
-        n = np.repeat(np.array([c or 0 for c in counted], float), [len(p) // 4 for p in places])
-        sums, known = np.bincount(held, np.log10(n + 1), len(ids)), np.bincount(held, n > 0, len(ids))
-        return pa.table({"doc_id": ids, "log_counts": sums, "n_known": known.astype(np.int64)})
-
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("part")
-    asked = docs.select(part, "doc_id", "text").groupBy("part").applyInArrow(ask, "part long, word binary, places binary")
-    answered = asked.join(counts, "word", "left").select("part", "word", "places", "n")
-    return answered.groupBy("part").applyInArrow(gather, "doc_id long, log_counts double, n_known long")
+    def __init__(self, start: np.ndarray, step: np.ndarray, in_state: np.ndarray, lists: DataFrame, n_tokens: int, n_words: int):
+        self.start, self.step, self.lists, self.n_tokens, self.n_words = start, step, lists, n_tokens, n_words
+        self.share = np.divide(n_tokens, in_state, out=np.zeros(STATES), where=in_state > 0)
+
+    def over(self, texts: DataFrame, work: Callable[[Model, pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """``work`` on every group, given its model, its texts and its word list."""
+        start, step, share, size = self.start, self.step, self.share, self.n_tokens + self.n_words + 1
+
+        def run(texts: pa.Table, words: pa.Table) -> pa.Table:
+            words = words.sort_by("place")
+            counts = np.stack([words.column(c).to_numpy() for c in _COUNTS], 1).astype(float)
+            return work(Model(start, step, (counts * share + 1) / size), texts, words)
+
+        return texts.groupBy("part").cogroup(self.lists.groupBy("part")).applyInArrow(run, schema)
+
+
+def _portions(table: pa.Table) -> Iterator[list[np.ndarray]]:
+    """The texts of a group, a bounded number of tokens at a time."""
+    held, size = [], 0
+    for tokens, n in zip(table.column("tokens"), table.column("size").to_pylist()):
+        if held and size + n > _TOKENS_AT_ONCE:
+            yield held
+            held, size = [], 0
+        data = tokens.as_buffer()
+        held.append(np.frombuffer(data, f"u{data.size // n}"))
+        size += n
+    if held:
+        yield held
+
+
+def _count(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
+    """Expected counts of one group: its word list, then without a word the starts (row 0) and transitions."""
+    start, step, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(model.emit)
+    for portion in _portions(texts):
+        for total, part in zip((start, step, emitted), model.expected(portion)):
+            total += part
+    rest = pa.table({"place": pa.array(range(STATES + 1), pa.int32())})
+    listed = pa.concat_tables([words.select(["part", "word", "place", "n"]), rest], promote_options="default")
+    for c, n in zip(_COUNTS, np.vstack([emitted, start, step]).astype(np.float32).T.copy()):
+        listed = listed.append_column(c, pa.array(n))
+    return listed
+
+
+def train(texts: DataFrame, lists: DataFrame, rounds: int = ROUNDS) -> _Learned:
+    """Baum-Welch over grouped texts and their word lists (part, word, place, n)."""
+    spark, folder = texts.sparkSession, job_folder(texts.sparkSession, "word-states")
+    everywhere = Window.partitionBy("word")
+    # Shares of the states that differ from word to word, for the passes to start from.
+    shares = [0.5 + F.pmod(F.xxhash64("word", F.lit(s)), F.lit(1000)) / 1000 for s in range(STATES)]
+    counted = lists.select("part", "word", "place", F.sum("n").over(everywhere).alias("n"), (F.min("part").over(everywhere) == F.col("part")).alias("leads"))
+    counted.select("*", *((F.col("n") * s / sum(shares[1:], shares[0])).cast("float").alias(c) for s, c in zip(shares, _COUNTS))).write.parquet(f"{folder}/0")
+    lists = spark.read.parquet(f"{folder}/0")
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("n", *_COUNTS)]
+    n_words, n_tokens, *in_state = lists.filter("leads").agg(F.count_if(F.col("n") > 0), *sums).first()
+    step = np.eye(STATES) * 0.9 + 0.1 / STATES
+    learned = _Learned(np.full(STATES, 1 / STATES), step / step.sum(1, keepdims=True), np.array(in_state, float), lists.drop("leads"), n_tokens, n_words)
+    for i in range(1, rounds + 1):
+        # Each pass reads what the last one wrote, and takes the place of the one before.
+        learned.over(texts.filter("NOT held_out"), _count, _LISTS).write.mode("overwrite").parquet(f"{folder}/{i % 2}")
+        found, total = spark.read.schema(_LISTS).parquet(f"{folder}/{i % 2}"), np.zeros((STATES + 1, STATES))
+        for place, *n in found.filter("part IS NULL").groupBy("place").agg(*map(F.sum, _COUNTS)).collect():
+            total[place] = n
+        start, step = total[0] + 1, total[1:] + 1
+        summed = (F.sum(c).over(everywhere).cast("float").alias(c) for c in _COUNTS)
+        lists = found.filter("part IS NOT NULL").select("part", "word", "place", "n", *summed)
+        # Every token is reached by one transition.
+        learned = _Learned(start / start.sum(), step / step.sum(1, keepdims=True), total[1:].sum(0), lists, n_tokens, n_words)
+    return learned
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -236,33 +264,25 @@ def score_texts(docs: DataFrame) -> DataFrame:
     learned from all documents outside the held-out seventh.
     """
     spark, folder = docs.sparkSession, job_folder(docs.sparkSession, "language-model")
-    docs = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), "text")
-    word_counts(docs.filter("NOT held_out")).write.parquet(f"{folder}/words")
-    counts = spark.read.parquet(f"{folder}/words")
-    docs.mapInArrow(_classes, "doc_id long, held_out boolean, classes binary").write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-
-    by_class = counts.groupBy((F.crc32("word") % CLASSES).alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
-    totals, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
-    totals[by_class["class"]], kinds[by_class["class"]] = by_class["n"], by_class["v"]
-    model = train(texts.filter("NOT held_out"), totals)
-    within = np.log10(totals + kinds + 1)
-    n, v = int(totals.sum()), int(kinds.sum())
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, portion in _portions(batches, 2):
-            likelihood = model.forward(portion)[0] / np.log(10) - [within[t].sum() for t in portion]
-            sizes = pa.array([len(t) for t in portion], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], sizes, pa.array(likelihood)], ["doc_id", "held_out", "n_tokens", "by_class"])
-
-    scored = texts.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, by_class double")
-    words = _word_sums(docs, counts, 1 + n // _GROUP_TOKENS)
-    return scored.join(words, "doc_id").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * float(np.log10(n + v + 1))).alias("base_score"),
-        (F.col("by_class") + F.col("log_counts")).alias("score"),
-    )
+    docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), "text").mapInArrow(_group, _GROUPED).write.parquet(folder)
+    # Read once for each side, as a table can't be grouped together with itself.
+    texts, lists = (spark.read.schema(_GROUPED).parquet(folder) for _ in range(2))
+    texts = texts.filter("word IS NULL").select("part", "doc_id", "held_out", "size", "tokens")
+    lists = lists.filter("word IS NOT NULL").select("part", "word", "place", "n")
+    with _shuffles_removed(spark):
+        learned = train(texts, lists)
+    n, v = learned.n_tokens, learned.n_words
+
+    def score(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
+        counts = words.column("n").to_numpy()
+        base, found = np.log10((counts + 1) / (n + v + 1)), []
+        for portion in _portions(texts):
+            likelihood = model.forward(portion)[0] / np.log(10)
+            found += [(np.count_nonzero(counts[t]), base[t].sum(), x) for t, x in zip(portion, likelihood)]
+        known, single, scores = zip(*found)
+        columns = [texts.column("doc_id"), texts.column("held_out"), texts.column("size"), pa.array(known, pa.int64()), pa.array([n] * len(known), pa.int64())]
+        names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+        return pa.table([*columns, pa.array(single, pa.float64()), pa.array(scores, pa.float64())], names)
+
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return learned.over(texts, score, schema)
