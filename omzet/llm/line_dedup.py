@@ -2,8 +2,9 @@
 
 A line is dropped when an equal line, or one that a single inserted, deleted or replaced
 character away, stands earlier in the corpus (by document id, then place in the text).
-Lines match without their outer white space; shorter ones than ``shortest`` characters
-always stay.
+Lines match without their outer white space. Of those shorter than ``shortest`` characters
+only equal ones count as repeats, since one edit makes another word of them; blank lines always
+stay.
 
 Equal lines are first reduced to their earliest copy. Of those, only lines that share one
 half with another line can be one edit apart; they emit a hashed key for themselves and for
@@ -72,26 +73,23 @@ def _emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys, places, lines, size = [], [], [], 0
 
 
-def _rebuild(shortest: int):
-    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, dropped = [], []
-            for text, stay in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                lines, stay, seen, kept = (text or "").split("\n"), set(stay or ()), set(), []
-                for line in lines:
-                    bare = line.strip(" \t\r")
-                    first = bare not in seen and len(seen) in stay
-                    seen.add(bare)
-                    if first or len(bare) < shortest or _EVERY in stay:
-                        kept.append(line)
-                texts.append(text if len(kept) == len(lines) else "\n".join(kept))
-                dropped.append(len(lines) - len(kept))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(texts, pa.string()), pa.array(dropped, pa.int32())],
-                ["doc_id", "text", "dropped_lines"],
-            )
-
-    return rebuild
+def _rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, dropped = [], []
+        for text, stay in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            lines, stay, seen, kept = (text or "").split("\n"), set(stay or ()), set(), []
+            for line in lines:
+                bare = line.strip(" \t\r")
+                first = bare not in seen and len(seen) in stay
+                seen.add(bare)
+                if first or not bare or _EVERY in stay:
+                    kept.append(line)
+            texts.append(text if len(kept) == len(lines) else "\n".join(kept))
+            dropped.append(len(lines) - len(kept))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(texts, pa.string()), pa.array(dropped, pa.int32())],
+            ["doc_id", "text", "dropped_lines"],
+        )
 
 
 def _near_halves(lines: DataFrame) -> DataFrame:
@@ -153,7 +151,7 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
     lines = (
         rows.filter("doc_id IS NOT NULL")
         .select("doc_id", F.posexplode(F.array_distinct(trimmed)).alias("place", "text"))
-        .filter(F.char_length("text") >= shortest)
+        .filter("text != ''")
     )
     # A document has each line once here, so its id alone tells the earliest copy.
     first = (
@@ -166,11 +164,11 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
     distinct = docs.sparkSession.read.schema(first.select("line", "text").schema).parquet(folder)
     stay = (
         distinct.select("line")
-        .join(near_copies(distinct), "line", "left_anti")
+        .join(near_copies(distinct.filter(F.char_length("text") >= shortest)), "line", "left_anti")
         .groupBy(F.col("line.doc_id").alias("doc_id"))
         .agg(F.collect_list("line.place").alias("stay"))
     )
     unnamed = F.when(F.col("doc_id").isNull(), F.array(F.lit(_EVERY)))
     whole = rows.join(stay, "doc_id", "left").withColumn("stay", F.coalesce("stay", unnamed))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return whole.mapInArrow(_rebuild(shortest), f"doc_id {id_type}, text string, dropped_lines int")
+    return whole.mapInArrow(_rebuild, f"doc_id {id_type}, text string, dropped_lines int")
