@@ -21,10 +21,8 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out repeated lines; a document left without a word goes."""
-    texts = line_dedup.drop_repeated_lines(docs).select("doc_id", F.col("text").alias("_kept"))
-    kept = texts.filter(F.col("_kept").rlike(r"\S"))
-    columns = [F.col("_kept").alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return docs.join(kept, "doc_id").select(*columns)
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
+    return line_dedup.drop_repeated_lines(docs, carried=others).filter(F.col("text").rlike(r"\S")).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -273,6 +273,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
 
 
 def drop_similar(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """One document of each class, the one with the smallest id, with all its columns."""
+    """One document of each class, the one with the smallest id, with all its columns.
+
+    Rows with a null id belong to no class and stay.
+    """
     kept = similar_documents(docs, threshold, recall).filter("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.filter("doc_id IS NULL"))

@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from omzet.session import job_folder
@@ -87,8 +88,8 @@ def _rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append(text if len(kept) == len(lines) else "\n".join(kept))
             dropped.append(len(lines) - len(kept))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(texts, pa.string()), pa.array(dropped, pa.int32())],
-            ["doc_id", "text", "dropped_lines"],
+            [batch.column(0), pa.array(texts, pa.string()), pa.array(dropped, pa.int32()), *batch.columns[3:]],
+            ["doc_id", "text", "dropped_lines", *batch.schema.names[3:]],
         )
 
 
@@ -144,9 +145,12 @@ def near_copies(lines: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
-    """Per document: its text without the lines that stand earlier, and how many went."""
-    rows = docs.select("doc_id", "text")
+def drop_repeated_lines(docs: DataFrame, shortest: int = 10, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Per document: its text without the lines that stand earlier, and how many went.
+
+    The columns named in ``carried`` come along unchanged.
+    """
+    rows = docs.select("doc_id", "text", *carried)
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.trim(line, F.lit(" \t\r")))
     lines = (
         rows.filter("doc_id IS NOT NULL")
@@ -170,5 +174,5 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = 10) -> DataFrame:
     )
     unnamed = F.when(F.col("doc_id").isNull(), F.array(F.lit(_EVERY)))
     whole = rows.join(stay, "doc_id", "left").withColumn("stay", F.coalesce("stay", unnamed))
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    return whole.mapInArrow(_rebuild, f"doc_id {id_type}, text string, dropped_lines int")
+    schema = StructType([rows.schema["doc_id"], StructField("text", StringType()), StructField("dropped_lines", IntegerType())])
+    return whole.select("doc_id", "text", "stay", *carried).mapInArrow(_rebuild, StructType([*schema, *(rows.schema[c] for c in carried)]))
