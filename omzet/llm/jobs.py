@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from omzet.llm import (
     decontamination,
+    example_packing,
     hidden_markov,
     jaccard_join,
     line_dedup,
@@ -15,6 +16,7 @@ from omzet.llm import (
     quality_rules,
     secret_scan,
     surrogates,
+    vector_codes,
     warc,
 )
 from omzet.session import job_folder
@@ -84,3 +86,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The likelihood of every document under a model of the whole corpus."""
     return hidden_markov.score_texts(_table(spark, folder, "documents"))
+
+
+def vector_codes_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a short code, with the error that it brings."""
+    return vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def packed_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document goes in short training sequences without padding."""
+    return example_packing.pack_for_training(_table(spark, folder, "documents"), cut=True)

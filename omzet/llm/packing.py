@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from omzet.llm.token_ids import text_encoder
 from omzet.session import job_folder
 
 CAPACITY = 2048
 _END = (0).to_bytes(4, "little")
-_CACHED_WORDS = 1_000_000
 _ROWS_PER_BUCKET = 200_000
 
 
@@ -38,29 +38,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _words(text: pa.Scalar) -> list[str]:
-    return (text.as_py() or "").replace("\n", " ").split(" ")
-
-
 def _tokenise(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark keeps every core busy already; threads for a few words at a time only cost.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        known: dict[str, bytes] = {"": b""}
+        encode = text_encoder(path)
         for batch in batches:
-            # The vocabulary drops white space and never joins words across it, so a text's
-            # ids are those of its words, and each word is encoded once.
-            if len(known) > _CACHED_WORDS:
-                known = {"": b""}
-            new = {w for text in batch.column(1) for w in _words(text) if w not in known}
-            for word, encoded in zip(new, tokenizer.encode_batch_fast(list(new), add_special_tokens=False)):
-                known[word] = np.array(encoded.ids, "<u4").tobytes()
             out = defaultdict(list)
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = b"".join([known[w] for w in _words(text)]) + _END
+            for row, words in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
+                ids = words.astype("<u4").tobytes() + _END
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     out["doc_id"].append(row)
