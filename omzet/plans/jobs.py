@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from omzet.operators import (
+    baskets,
     calendar,
+    cohorts,
     columns,
     customers,
     estimates,
@@ -21,6 +23,7 @@ from omzet.operators import (
     reports,
 )
 from omzet.session import job_folder, require_ansi
+from omzet.sources import constraints
 from omzet.sources import tables as src
 
 # Default period of the single-period jobs: January 1997.
@@ -248,3 +251,17 @@ def approx_order_product_pairs_by_month(spark, tables_dir) -> DataFrame:
 
 def approx_top_products_by_month(spark, tables_dir) -> DataFrame:
     return estimates.approx_top_products_by_month(_tables(spark, tables_dir))
+
+
+def products_bought_together(spark, tables_dir, k: int = 5) -> DataFrame:
+    return baskets.products_bought_together(_tables(spark, tables_dir), k)
+
+
+def customer_retention(spark, tables_dir) -> DataFrame:
+    return cohorts.customer_retention(_tables(spark, tables_dir))
+
+
+def load_constrained_tables(spark, tables_dir, output_dir: str | None = None) -> DataFrame:
+    """Load the tables under their constraints into a new folder; returns what was rejected."""
+    target = output_dir or job_folder(spark, "constrained_tables")
+    return constraints.load_constrained_tables(spark, tables_dir, target)
