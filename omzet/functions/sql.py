@@ -132,7 +132,8 @@ RETURNS TABLE (type STRING, start_date DATE, end_date DATE, total_money DOUBLE,
                mean_transaction_per_customer BIGINT, mean_money_per_customer DOUBLE,
                best_sold_product STRING, best_customer STRING)
 RETURN
-WITH r AS (SELECT * FROM resolve_periods(type, date1, date2)),
+WITH r AS (SELECT * FROM resolve_periods(type, date1, date2)
+           WHERE CASE WHEN valid THEN TRUE ELSE CAST(raise_error('malformed period request') AS BOOLEAN) END),
 po AS (SELECT o.order_id, o.customer_id FROM sales_orders o JOIN r
        ON o.order_date BETWEEN r.start_date AND r.end_date),
 pl AS (SELECT po.order_id, po.customer_id, l.product_id, l.quantity, {_AMOUNT} AS amount
@@ -151,8 +152,7 @@ bc AS (SELECT c.company_name FROM (SELECT customer_id, SUM(amount) AS spend FROM
                                    WHERE customer_id IS NOT NULL GROUP BY customer_id) s
        JOIN sales_customers c ON s.customer_id = c.customer_id
        ORDER BY s.spend DESC NULLS FIRST, c.customer_id LIMIT 1)
-SELECT coalesce(CASE WHEN NOT r.valid THEN raise_error('malformed period request') END, r.type) AS type,
-       r.start_date, r.end_date,
+SELECT r.type, r.start_date, r.end_date,
        m_lines.revenue, m_orders.n, m_lines.units, m_orders.c,
        COALESCE(m_means.mrpo, 0.0D), COALESCE(m_means.mlpo, 0L),
        COALESCE(CAST(bround(try_divide(m_orders.n, m_orders.c), 0) AS BIGINT), 0L),

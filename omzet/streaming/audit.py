@@ -1,47 +1,44 @@
 """Repeated order-line keys, watched on the streamed line table.
 
-A streaming count per (order_id, product_id) runs in update mode: Spark's state
-store keeps one counter per key seen, checkpointed with the source offsets.
-Each micro-batch writes the keys whose count reached two or more under
-``updates/batch=<id>`` (a replay overwrites its own folder). The current
-findings are the largest count written for each key.
+Each micro-batch counts its rows by key and stores the counts under ``counts/batch=<id>``; a
+batch that runs again after a stop overwrites its own. The findings add the counts up. No
+streaming state grows with the keys seen.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from omzet.sources import tables as src
 
+_KEYS = ["order_id", "product_id"]
+
 
 class LineKeyAudit:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.updates_dir = f"{folder}/updates"
-
-    def counts(self, order_details: DataFrame) -> DataFrame:
-        lines = src.scan_order_details(order_details)
-        return lines.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        self.folder = folder
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("n_rows") >= 2).write.mode("overwrite").parquet(
-            f"{self.updates_dir}/batch={batch_id}"
-        )
+        counts = batch.groupBy(*_KEYS).agg(F.count("*").alias("n_rows"))
+        counts.write.mode("overwrite").parquet(f"{self.folder}/counts/batch={batch_id}")
 
-    def start(self, order_details: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    def start(self, order_details: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = (
-            self.counts(order_details).writeStream.outputMode("update")
-            .foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
+            src.scan_order_details(order_details).select(*_KEYS)
+            .writeStream.foreachBatch(self.process_batch).option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
     def findings(self) -> DataFrame:
+        """The keys that two or more lines hold, with their number of lines."""
+        schema = "order_id long, product_id long, n_rows long"
         try:
-            updates = self.spark.read.schema("order_id long, product_id long, n_rows long").parquet(self.updates_dir)
-        except AnalysisException:
-            return self.spark.createDataFrame([], "order_id long, product_id long, n_rows long")
-        return updates.groupBy("order_id", "product_id").agg(F.max("n_rows").alias("n_rows"))
+            counts = self.spark.read.schema(schema).parquet(f"{self.folder}/counts")
+        except AnalysisException:  # no batch has come yet
+            return self.spark.createDataFrame([], schema)
+        return counts.groupBy(*_KEYS).agg(F.sum("n_rows").alias("n_rows")).where("n_rows > 1")

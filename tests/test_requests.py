@@ -22,6 +22,12 @@ def test_malformed_request_fails_whatever_is_selected(spark, folder):
             use()
 
 
+def test_malformed_request_fails_in_sql_whatever_is_selected(spark, folder):
+    sql.register_sql_functions(read_tables(spark, folder))
+    with pytest.raises(Exception, match="malformed period request"):
+        spark.sql("SELECT total_money FROM sales_report('bulanan', '1997-05-25')").collect()
+
+
 def test_sql_takes_null_and_quoted_arguments(spark, folder):
     tables = read_tables(spark, folder)
     sql.register_sql_functions(tables)

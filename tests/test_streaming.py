@@ -5,10 +5,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from omzet.operators import integrity, reports
-from omzet.sources.tables import SCHEMAS
+from omzet.operators import integrity, metrics, rankings, reports
+from omzet.sources.tables import SCHEMAS, read_tables
+from omzet.streaming import jobs
+from omzet.streaming.arrivals import ROWS, StreamedPeriods, best_product_figures, report_figures, revenue_figures
 from omzet.streaming.audit import LineKeyAudit
-from omzet.streaming.daily import StreamedDailyReport
 
 from .compare import same_rows
 from .fixture import LINES, ORDERS, build
@@ -33,34 +34,68 @@ def _headers(rows):
     return [(o, c, d, None, None, None, None, None) for o, c, d in rows]
 
 
-@pytest.fixture(scope="module")
-def streamed(spark):
+def _run_in_two_parts(spark, figures, grain):
+    """Some lines before their headers, then a stop and a start with late rows for known periods."""
     base = tempfile.mkdtemp(prefix="omzet-stream-")
-    tables = build(spark)
-    store = StreamedDailyReport(spark, f"{base}/state", tables.customers, tables.products)
-    line_schema = SCHEMAS["order_details"]
-    # First arrivals, then a stop and a restart from the checkpoint with the rest.
-    _write(spark, base, "headers", 0, _headers(HEADER_CHUNKS[0]), HEADER_SCHEMA)
-    _write(spark, base, "lines", 0, LINE_CHUNKS[0], line_schema)
-    store.start(_stream(spark, base, "headers", "order_headers"), _stream(spark, base, "lines", "order_details"),
-                f"{base}/checkpoint").awaitTermination()
-    _write(spark, base, "headers", 1, _headers(HEADER_CHUNKS[1]), HEADER_SCHEMA)
-    for i in (1, 2):
-        _write(spark, base, "lines", i, LINE_CHUNKS[i], line_schema)
-    store.start(_stream(spark, base, "headers", "order_headers"), _stream(spark, base, "lines", "order_details"),
-                f"{base}/checkpoint").awaitTermination()
-    return store
-
-
-def test_streamed_report_equals_batch(spark, streamed):
-    tables = build(spark, lines=LINES + [(2, 1, 10.0, 2, 0.0)])
-    expected = reports.daily_sales_report(tables).where(F.col("total_transaction") > 0).collect()
-    ok, why = same_rows(streamed.daily_report().collect(), expected)
+    for i, (headers, lines) in enumerate(zip(HEADER_CHUNKS, ([LINE_CHUNKS[0]], LINE_CHUNKS[1:]))):
+        _write(spark, base, "headers", i, _headers(headers), HEADER_SCHEMA)
+        for n, rows in enumerate(lines):
+            _write(spark, base, "lines", 10 * i + n, rows, SCHEMAS["order_details"])
+        periods = StreamedPeriods(spark, f"{base}/state", grain, figures, orders_per_block=3)
+        periods.start(
+            _stream(spark, base, "headers", "order_headers"), _stream(spark, base, "lines", "order_details")
+        ).awaitTermination()
+    return periods
+
+
+ALL_LINES = [row for rows in LINE_CHUNKS for row in rows]
+
+
+@pytest.mark.parametrize("grain", ["day", "week"])
+def test_streamed_report_equals_batch(spark, grain):
+    tables = build(spark, lines=ALL_LINES)
+    found = _run_in_two_parts(spark, report_figures(grain, tables.customers, tables.products), grain).results()
+    expected = reports.sales_report_series(tables, grain).where(F.col("total_transaction") > 0)
+    assert found.columns == expected.columns
+    ok, why = same_rows(found.collect(), expected.collect())
+    assert ok, why
+
+
+def test_streamed_revenue_and_winners_equal_batch(spark):
+    tables = build(spark, lines=ALL_LINES)
+    found = _run_in_two_parts(spark, revenue_figures, "day").results()
+    columns = ["start_date", "total_revenue", "order_count", "units_sold"]
+    expected = metrics.period_metrics_series(tables, "day").where("order_count > 0").select(columns)
+    ok, why = same_rows(found.select(columns).collect(), expected.collect())
+    assert ok, why
+    found = _run_in_two_parts(spark, best_product_figures(tables.products), "day").results()
+    expected = rankings.best_product_series(tables, "day").drop("end_date")
+    ok, why = same_rows(found.collect(), expected.collect())
+    assert ok, why
+
+
+def test_a_repeated_batch_changes_nothing(spark):
+    periods = _run_in_two_parts(spark, revenue_figures, "week")
+    before = sorted(periods.results().collect())
+    last = spark.read.schema(f"{ROWS}, batch long").parquet(f"{periods.folder}/rows").where("batch = 0").drop("batch")
+    rows = spark.createDataFrame(last.collect(), last.schema)
+    periods.process_batch(rows, 0)
+    assert sorted(periods.results().collect()) == before != []
+
+
+def test_nothing_has_arrived(spark):
+    folder = tempfile.mkdtemp(prefix="omzet-stream-")
+    assert StreamedPeriods(spark, folder, "day", revenue_figures).results().collect() == []
+    assert LineKeyAudit(spark, folder).findings().collect() == []
+
+
+@pytest.mark.parametrize("grain", ["daily", "weekly"])
+def test_jobs_stream_whole_exports(spark, data_dir, grain):
+    folder = f"{data_dir}/sf0.001"
+    found = getattr(jobs, f"streaming_{grain}_sales_report")(spark, folder).collect()
+    expected = getattr(reports, f"{grain}_sales_report")(read_tables(spark, folder)).where("total_transaction > 0").collect()
+    ok, why = same_rows(found, expected)
     assert ok, why
-    revenue = {r.day: (r.total_revenue, r.order_count, r.units_sold) for r in streamed.revenue_by_day().collect()}
-    assert revenue[next(iter({r.start_date for r in expected}))] is not None
-    best = {r.day: r.product_id for r in streamed.best_product_daily().collect()}
-    assert all(best[r.start_date] is not None for r in expected if r.best_sold_product is not None)
 
 
 def test_streamed_line_key_audit(spark):
@@ -70,7 +105,7 @@ def test_streamed_line_key_audit(spark):
     chunks = [LINES[:5] + [(2, 1, 10.0, 2, 0.0)], LINES[5:] + [(2, 1, 9.0, 1, 0.0), (9, 2, 20.0, None, 0.0)]]
     for i, rows in enumerate(chunks):
         _write(spark, base, "lines", i, rows, line_schema)
-        audit.start(_stream(spark, base, "lines", "order_details"), f"{base}/checkpoint").awaitTermination()
+        audit.start(_stream(spark, base, "lines", "order_details")).awaitTermination()
     found = {(r.order_id, r.product_id): r.n_rows for r in audit.findings().collect()}
     tables = build(spark, lines=[r for c in chunks for r in c])
     batch = {tuple(map(int, r.key.split(","))): r.n_rows
