@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from omzet.llm.rows import row_key
+
 _WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
 )
@@ -226,6 +228,11 @@ def contamination_report(docs: DataFrame, items: DataFrame, window: int = 10) ->
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """The documents without any benchmark match, with all their columns."""
-    found = benchmark_matches(docs, items, window).filter(F.size("items") > 0).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    """The documents without any benchmark match, with all their columns.
+
+    Ids may be null or repeat: every row stays or goes for its own text.
+    """
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    found = benchmark_matches(keyed, items, window).filter(F.size("items") > 0).select(F.col("doc_id").alias("_key"))
+    rows = docs.select(F.struct("*").alias("_row"), row_key().alias("_key"))
+    return rows.join(found, "_key", "left_anti").select("_row.*")

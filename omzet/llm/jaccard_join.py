@@ -239,7 +239,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     rows.mapInArrow(_sketches, "doc_id long, set string, sketch binary, more binary").write.parquet(f"{folder}/sketches")
     sketched = spark.read.parquet(f"{folder}/sketches")
     first = sketched.groupBy("set").agg(F.min("doc_id").alias("representative"))
-    copies = sketched.select("doc_id", "set").join(first, "set").select("doc_id", "representative")
+    copies = sketched.select("doc_id", "set").join(first, "set").groupBy("doc_id").agg(F.min("representative").alias("representative"))
     distinct = sketched.join(first.select(F.col("representative").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "sketch", "more")
 
     edges = "a long, links long, b long"

@@ -56,7 +56,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = job_folder(spark, "archives")
     pages = _table(spark, folder, "pages")
     warc.write_archives(pages, archives)
-    page = lambda name: F.regexp_extract(name, "<urn:page:(.*)>", 1)
+    page = lambda name: F.nullif(F.regexp_extract(name, "<urn:page:(.*)>", 1), F.lit(""))
     id_type = pages.schema["page_id"].dataType
     return warc.read_archives(spark, archives).select(
         page("record_id").cast(id_type).alias("page_id"),

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from omzet.llm.rows import row_key
+
 
 class Rule(NamedTuple):
     kind: str
@@ -116,7 +118,7 @@ def candidates(index: DataFrame, queries: dict[str, list]) -> DataFrame:
     return (
         index.join(F.broadcast(asked), "trigram")  # a few rows for each rule
         .groupBy("doc_id", "kind", "clause", "alternative", "needed")
-        .agg(F.count("*").alias("n"))
+        .agg(F.countDistinct("trigram").alias("n"))
         .filter("n = needed")
         .groupBy("doc_id", "kind")
         .agg(F.countDistinct("clause").alias("met"))
@@ -127,7 +129,10 @@ def candidates(index: DataFrame, queries: dict[str, list]) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Every secret in ``docs`` (doc_id, text): (doc_id, kind, start, end)."""
+    """Every secret in ``docs`` (doc_id, text): (doc_id, kind, start, end).
+
+    Rows without an id are left out; a repeated row's secrets are listed for each.
+    """
     docs = docs.select("doc_id", "text").filter("text IS NOT NULL")
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if query}
@@ -174,10 +179,11 @@ def _matches(texts: DataFrame, rules: list[Rule]) -> DataFrame:
         )
     )
     rows = (
-        texts.select("doc_id", F.explode(F.array_compact(searches)).alias("s"))
+        texts.select("doc_id", F.monotonically_increasing_id().alias("row"), F.explode(F.array_compact(searches)).alias("s"))
         .filter(F.size("s.found") > 0)
         .select(
             "doc_id",
+            "row",
             "s.kind",
             "s.shortest",
             F.posexplode(
@@ -189,7 +195,7 @@ def _matches(texts: DataFrame, rules: list[Rule]) -> DataFrame:
             ),
         )
     )
-    before = Window.partitionBy("doc_id", "kind").orderBy("pos")
+    before = Window.partitionBy("doc_id", "row", "kind").orderBy("pos")
     end = F.sum(F.char_length("col.between") + F.char_length("col.found")).over(before)
     return (
         rows.select("doc_id", "kind", "shortest", "col", end.alias("end"))
@@ -202,14 +208,17 @@ def secret_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     """One row per document: counts by base kind, a digest of the base spans, and all spans.
 
     Spans read ``kind:start:end``, ordered by start and then by the order of the rules.
+    Ids may be null or repeat: every row gets the secrets of its own text.
     """
+    docs = docs.select("doc_id", "text", row_key().alias("key"))
     rank = F.create_map(*(x for i, rule in enumerate(rules) for x in (F.lit(rule.kind), F.lit(i))))
     span = F.struct("start", rank[F.col("kind")].alias("rank"), F.concat_ws(":", "kind", "start", "end").alias("span"))
     base = F.col("kind").isin(*BASE_KINDS)
     joined = lambda spans: F.array_join(F.transform(F.sort_array(spans), lambda x: x.span), ",")
     found = (
-        find_secrets(docs, rules)
-        .groupBy("doc_id")
+        find_secrets(docs.select(F.col("key").alias("doc_id"), "text"), rules)
+        .distinct()
+        .groupBy(F.col("doc_id").alias("key"))
         .agg(
             *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in BASE_KINDS),
             F.collect_list(F.when(base, span)).alias("base"),
@@ -217,8 +226,8 @@ def secret_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
         )
     )
     return (
-        docs.select("doc_id")
-        .join(found, "doc_id", "left")
+        docs.select("doc_id", "key")
+        .join(found, "key", "left")
         .select(
             "doc_id",
             *(F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),

@@ -10,7 +10,8 @@ gender and script.
 Not found are names that never stand with a title in their document, and phone numbers without
 an area code, or with neither punctuation, country code nor leading zero.
 
-Only Spark's own functions run. Null texts stay null. Document ids must be unique.
+Only Spark's own functions run. Null texts stay null. Document ids may be null
+or repeat; every row is worked on alone.
 """
 
 from __future__ import annotations
@@ -166,13 +167,15 @@ def _untitled(text: Column, names: Column) -> Column:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` (doc_id, text) with surrogates in the texts, and how many were put in."""
     docs = docs.select("doc_id", "text")
-    found = docs.filter(F.col("text").rlike(ENTITY)).select(
+    numbered = docs.filter(F.col("text").rlike(ENTITY)).withColumn("row", F.monotonically_increasing_id())
+    found = numbered.select(
+        "row",
         "doc_id",
         F.posexplode(
             F.arrays_zip(F.split("text", ENTITY, -1).alias("between"), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("match"))
         ).alias("place", "part"),
     )
-    found = found.select("doc_id", "place", "part.between", "part.match")
+    found = found.select("row", "doc_id", "place", "part.between", "part.match")
     found = found.withColumns(_described(F.col("match")))
     surrogates = surrogate_table(found.filter("match IS NOT NULL"), key)
     digits, named = F.col("kind").isin("phone", "card"), F.col("kind").isin("man", "woman", "person")
@@ -181,7 +184,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     words = F.when(named, _name_words(F.col("place"), F.col("match"), F.col("title"), F.col("surrogate")))
     whole = (
         found.join(surrogates, ["kind", "form"], "left")
-        .groupBy("doc_id")
+        .groupBy("row", "doc_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "between", F.coalesce(new, F.lit("")).alias("new")))).alias("parts"),
             F.sort_array(F.flatten(F.collect_list(words))).alias("names"),

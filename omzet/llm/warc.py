@@ -6,15 +6,17 @@ into a first segment and continuation records; the reader groups those by the id
 their origin, orders them by segment number, checks the total length, and then undoes the
 chunked transfer framing.
 
-Null html is an empty page. A missing segment or a wrong length makes the read fail. Pages
-need distinct ids, which become the record identifiers.
+Null html is an empty page. A missing segment or a wrong length makes the read fail. A record
+is named for its page and, as page ids may be null or repeat, for the row that it came from.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +33,18 @@ def _record(headers: dict[str, object], block: bytes) -> bytes:
     return _VERSION + lines.encode() + b"\r\n" + block + b"\r\n"
 
 
-def page_records(page_id: object, url: str | None, payload: bytes, digest: str, refers_to: object, segment: int) -> Iterator[bytes]:
-    """The records of one page: a revisit, or a response in one or more segments."""
+def page_records(
+    page_id: object, url: str | None, payload: bytes, digest: str, refers_to: object, segment: int, row: str = ""
+) -> Iterator[bytes]:
+    """The records of one page: a revisit, or a response in one or more segments.
+
+    ``row`` tells pages apart whose ids are null or repeat.
+    """
     name = lambda page: f"<urn:page:{page}>"
+    own = f"{'' if page_id is None else page_id}{row and '#'}{row}"
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": name(page_id),
+        "WARC-Record-ID": name(own),
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": "".join((url or "").split()),
         "WARC-Payload-Digest": f"sha1:{digest}",
@@ -58,9 +66,9 @@ def page_records(page_id: object, url: str | None, payload: bytes, digest: str,
     for number, part in enumerate(parts[1:], 2):
         more = {
             "WARC-Type": "continuation",
-            "WARC-Record-ID": f"<urn:page:{page_id}:segment:{number}>",
+            "WARC-Record-ID": f"<urn:page:{own}:segment:{number}>",
             "WARC-Date": headers["WARC-Date"],
-            "WARC-Segment-Origin-ID": name(page_id),
+            "WARC-Segment-Origin-ID": name(own),
             "WARC-Segment-Number": number,
         }
         if number == len(parts):
@@ -72,7 +80,7 @@ def write_archives(pages: DataFrame, folder: str, segment: int = SEGMENT_BYTES)
     """Write ``pages`` (page_id, url, html) as archives into a new folder.
 
     Of pages with equal payloads of at least ``SHORTEST_REVISIT`` bytes, the one with the
-    largest id is stored; the others become revisits of it.
+    largest id is stored; the others become revisits of it. Null and repeated ids are allowed.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
@@ -88,9 +96,10 @@ def write_archives(pages: DataFrame, folder: str, segment: int = SEGMENT_BYTES)
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, count = TaskContext.get().partitionId(), itertools.count()
         for batch in batches:
             for row in zip(*(batch.column(i) for i in range(5))):
-                records = list(page_records(*(x.as_py() for x in row), segment))
+                records = list(page_records(*(x.as_py() for x in row), segment, f"{task}-{next(count)}"))
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
     records = rows.mapInArrow(write, "record binary").select(F.col("record").cast("string"))
@@ -190,4 +199,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
     columns = ["record_id", "type", "refers_to", "digest", "block"]
     whole = records.filter("number IS NULL").select(columns).unionByName(joined.select(columns))
+    # The row in a page's name has done its part once the segments are together.
+    whole = whole.withColumn("record_id", F.regexp_replace("record_id", r"^(<urn:page:[^#>]*)#[0-9-]+>$", "$1>"))
     return whole.mapInArrow(_decode, "record_id string, type string, refers_to string, digest string, payload binary, payload_bytes long")
