@@ -21,8 +21,11 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out repeated lines; a document left without a word goes."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    return line_dedup.drop_repeated_lines(docs, carried=others).filter(F.col("text").rlike(r"\S")).select(docs.columns)
+    # The other columns come along as one, so that their names can't clash.
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    left = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", F.struct(*others).alias("row")), carried=("row",))
+    columns = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+    return left.filter(F.col("text").rlike(r"\S")).select(columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
