@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omzet.functions.periods import GRAIN_TYPE, resolve
@@ -146,7 +146,7 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def block_rows(day_rows: DataFrame) -> DataFrame:
+def block_rows(day_rows: DataFrame, others: Sequence[str] = ()) -> DataFrame:
     """Day-level entity rows summed per day, month and year block, in one aggregation."""
     blocks_of_day = F.array(
         *[
@@ -155,33 +155,29 @@ def block_rows(day_rows: DataFrame) -> DataFrame:
         ]
     )
     tagged = day_rows.select("*", F.inline(blocks_of_day)).drop("order_date")
-    return rollup.regroup(tagged, ["grain", "block"])
+    return rollup.regroup(tagged, ["grain", "block", *others])
 
 
 def batch_results(tables: SalesTables, periods: DataFrame) -> DataFrame:
     """Report metrics and winners for many possibly overlapping periods at once.
 
-    Orders and lines are rolled up once to day-level entity rows, summed per
-    day, month and year block, and each period is covered by whole years, whole
-    months and leftover days. Joining the (period, block) list to the block rows
-    and summing per period gives the same entity rows as a direct rollup of each
-    period, with far fewer rows for long periods. The block list is bounded by
-    the request list (at most about 80 blocks plus one per year for each
-    period), not by the data, and is broadcast when a count shows it small.
+    Orders and lines are rolled up once to one row per day and customer or
+    product. These rows are dealt by customer and product, and all further work
+    on one of them stays where it is: summing its days per month and year,
+    joining the (period, block) list and summing the blocks of each period. What
+    leaves a partition is one row of partial sums per period.
+
+    The block list is bounded by the request list (about 80 blocks plus one per
+    year for each period), not by the data. It is broadcast when a count shows it
+    small; a larger one is joined by a shuffle.
     """
     keys = ["start_date", "end_date"]
     orders = tables.orders.where(F.col("order_date").isNotNull())
-    day_rows = rollup.entity_rows(orders, tables.lines, ["order_date"])
-    covering = blocks.period_blocks(periods).withColumn(
-        "_single", F.count(F.lit(1)).over(Window.partitionBy(*keys)) == 1
-    )
-    covering = broadcast_if_small(covering)
-    joined = block_rows(day_rows).join(covering, ["grain", "block"])
-    # A period that is exactly one block (a day, a month, a year) takes that
-    # block's rows as they are; only periods of several blocks are summed.
-    whole = joined.where(F.col("_single")).select(*keys, "kind", "customer_id", "product_id", *rollup.SUMS)
-    summed = rollup.regroup(joined.where(~F.col("_single")), keys)
-    return rollup.finish(whole.unionByName(summed), tables.customers, tables.products, keys)
+    days = rollup.entity_rows(orders, tables.lines, ["order_date"])
+    dealt = rollup.with_known(days, tables.customers, tables.products).repartition("kind", "customer_id", "product_id")
+    covering = broadcast_if_small(blocks.period_blocks(periods))
+    joined = block_rows(dealt, ["_known"]).join(covering, ["grain", "block"])
+    return rollup.finish_known(rollup.regroup(joined, [*keys, "_known"]), tables.customers, tables.products, keys)
 
 
 def sales_report_batch(tables: SalesTables, requests: DataFrame) -> tuple[DataFrame, DataFrame]:

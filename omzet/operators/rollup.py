@@ -164,33 +164,48 @@ def _known_entities(register: DataFrame, catalogue: DataFrame) -> DataFrame:
     return customers.unionByName(products).withColumn("_known", F.lit(True))
 
 
-def finish(rows: DataFrame, customers: DataFrame, products: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per period key: the nine metrics and both winners (id, name, and price or spending).
+def _register(customers: DataFrame) -> DataFrame:
+    return customers.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.expr("min(company_name) AS name"))
 
-    Unregistered customers and unknown products still count in the metrics. A
-    customer or product that is listed twice counts once, under its first name.
-    """
-    register = customers.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.expr("min(company_name) AS name"))
-    catalogue = products.where("product_id IS NOT NULL").groupBy("product_id").agg(
+
+def _catalogue(products: DataFrame) -> DataFrame:
+    return products.where("product_id IS NOT NULL").groupBy("product_id").agg(
         F.expr("min(struct(product_name AS name, unit_price AS price)) AS first")
     )
-    known = _known_entities(register, catalogue).alias("known")
+
+
+def with_known(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Entity rows with ``_known``: true for registered customers and catalogue products, else null."""
+    known = _known_entities(_register(customers), _catalogue(products)).alias("known")
     # Null-safe on all three, so that rows spread over the join's partitions by customer and product.
     same = F.expr(
         "rows.kind = known.kind AND rows.customer_id <=> known.customer_id AND rows.product_id <=> known.product_id"
     )
-    marked = rows.alias("rows").join(known, same, "left").select("rows.*", "_known")
+    return rows.alias("rows").join(known, same, "left").select("rows.*", "_known")
+
+
+def finish_known(marked: DataFrame, customers: DataFrame, products: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``finish`` for rows that already have ``_known``."""
     sums = marked.groupBy(*keys).agg(*[F.expr(e) for e in (*_PERIOD_SUMS, _BEST_CUSTOMER, _BEST_PRODUCT)])
     winners = sums.selectExpr(
         *keys, *_METRICS, "_bp.id AS best_product_id", "_bc.id AS best_customer_id", "_bc.total AS best_customer_spending"
     )
-    names = register.selectExpr("customer_id AS best_customer_id", "name AS best_customer_name")
-    goods = catalogue.selectExpr(
+    names = _register(customers).selectExpr("customer_id AS best_customer_id", "name AS best_customer_name")
+    goods = _catalogue(products).selectExpr(
         "product_id AS best_product_id", "first.name AS best_product_name", "first.price AS best_product_price"
     )
     return winners.join(names, "best_customer_id", "left").join(goods, "best_product_id", "left")
 
 
+def finish(rows: DataFrame, customers: DataFrame, products: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per period key: the nine metrics and both winners (id, name, and price or spending).
+
+    Unregistered customers and unknown products still count in the metrics. A
+    customer or product that is listed twice counts once, under its first name.
+    """
+    return finish_known(with_known(rows, customers, products), customers, products, keys)
+
+
 def finish_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per period key: the nine metrics, from the customer rows alone."""
     sums = rows.where(F.col("kind") == CUSTOMER).groupBy(*keys).agg(*[F.expr(e) for e in _PERIOD_SUMS])

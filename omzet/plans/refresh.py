@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from omzet.operators import reports, rollup
-from omzet.operators.sizing import broadcast_if_small
 from omzet.session import job_folder, require_ansi
 from omzet.sources import tables as src
 
@@ -67,9 +66,7 @@ class DailyReportStore:
         commit = self.last_commit()
         loaded = order_headers.where(F.col("loaded_at") <= F.lit(cutoff))
         new = loaded if commit is None else loaded.where(F.col("loaded_at") > F.lit(commit[0]))
-        days = broadcast_if_small(
-            new.where(F.col("order_date").isNotNull()).select(F.col("order_date").alias("start_date")).distinct()
-        )
+        days = new.where(F.col("order_date").isNotNull()).select(F.col("order_date").alias("start_date")).distinct()
         handled = src.scan_orders(loaded).join(days, F.col("order_date") == F.col("start_date"), "left_semi")
         handled = handled.withColumn("start_date", F.col("order_date"))
         results = rollup.period_results(handled, tables.lines, tables.customers, tables.products, ["start_date"])
