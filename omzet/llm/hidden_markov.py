@@ -2,10 +2,13 @@
 
 Hidden states follow each other and emit words. States and emissions are trained by
 Baum-Welch: each pass sums the expected count of every word in every state over all training
-texts. Texts are held in groups, each with a list of its words; the lists are Spark tables that
-grow with the corpus, and carry the sums from one pass to the next. The likelihood of a text is exact, from a scaled forward
-recursion; long texts are cut into stretches whose transfer matrices are worked out side by
-side and then chained.
+texts. Texts are held in groups, each with a list of its words. The lists are cut into slices by
+a checksum of the word, and travel between two places in every pass: by group, where the texts
+are, and by slice, where the counts of all groups are added up. A row holds a whole slice of one
+group's list as arrays, so that no word costs a row. The lists grow with the corpus.
+
+The likelihood of a text is exact, from a scaled forward recursion; long texts are cut into
+stretches whose transfer matrices are worked out side by side and then chained.
 
 A word that was never learned has the same probability in every state, so with a single state
 the model is the single-word model with one added to each count.
@@ -19,13 +22,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from omzet.session import job_folder
 
@@ -35,12 +38,15 @@ _STRETCH = 64
 #: Steps after which products of probabilities are scaled, well before they leave the range of a float.
 _SCALED = 8
 _TOKENS_AT_ONCE = 400_000
-_GROUP_TOKENS = 1_000_000
+_GROUP_TOKENS = 4_000_000
+#: Slices of the word lists: this many, and one more for every so many characters of text.
+_SLICES, _SLICE_CHARS = 256, 1 << 28
 _END = b"\n"
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-_COUNTS = [f"n{s}" for s in range(STATES)]
-_LISTS = ", ".join(["part long, word binary, place int, n long", *(f"{c} float" for c in _COUNTS)])
-_GROUPED = "part long, doc_id long, held_out boolean, size long, tokens binary, word binary, place int, n long"
+_GROUPED = "part long, held_out boolean, ids array<long>, sizes array<long>, tokens binary, slice long, places binary, words binary, n binary"
+#: Odd numbers that spread a checksum over the states.
+_ODD = np.random.default_rng(3).integers(1, 2**63, STATES, dtype=np.uint64) | np.uint64(1)
+_LISTS = "part long, slice long, places binary, numbers binary, n binary, counts binary, totals array<double>"
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -52,43 +58,64 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 7 == 2, F.lit(False))
 
 
-def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _group(slices: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Texts in groups of a bounded number of tokens.
 
-    A group has a row for each text, with its tokens as places in the group's word list, and a
-    row for each word, with its place and its count in the texts to learn from.
+    A group has a row for each portion of its texts, with their tokens as places in the group's
+    word list, and a row for each slice of that list, with the counts in the texts to learn from.
     """
-    first, groups = TaskContext.get().partitionId() << 32, 0
-    names = [field.split()[0] for field in _GROUPED.split(", ")]
-    types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int64()]
-
-    def rows(n: int, /, **columns) -> pa.RecordBatch:
-        columns["part"] = np.full(n, first + groups)
-        return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(n, t) for c, t in zip(names, types)], names)
-
-    def listed() -> Iterator[pa.RecordBatch]:
-        tokens = [x.astype(np.uint16 if len(places) <= 1 << 16 else np.uint32).tobytes() for x in texts]
-        yield rows(len(texts), doc_id=ids, held_out=unseen, size=[len(x) for x in texts], tokens=tokens)
-        learned = np.concatenate([np.zeros(0, np.uint32), *(x for x, out in zip(texts, unseen) if not out)])
-        n = np.bincount(learned, minlength=len(places))
-        yield rows(len(places), word=list(places), place=np.arange(len(places)), n=n)
-
-    places, ids, unseen, texts, size = defaultdict(), [], [], [], 0
-    places.default_factory = places.__len__
-    for batch in batches:
-        for doc_id, out, text in zip(*batch.columns):
-            tokens = tokens_of(text.as_py())
-            texts.append(np.fromiter(map(places.__getitem__, tokens), np.uint32, len(tokens)))
-            ids.append(doc_id.as_py())
-            unseen.append(out.as_py())
-            size += len(tokens)
-            if size >= _GROUP_TOKENS:
-                yield from listed()
-                groups, size = groups + 1, 0
-                for x in (places, ids, unseen, texts):
-                    x.clear()
-    if texts:
-        yield from listed()
+    blob, longs = pa.binary(), pa.list_(pa.int64())
+    types = [pa.int64(), pa.bool_(), longs, longs, blob, pa.int64(), blob, blob, blob]
+    schema = pa.schema(list(zip((field.split()[0] for field in _GROUPED.split(", ")), types)))
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, places, texts, size = TaskContext.get().partitionId() << 32, defaultdict(), {False: [], True: []}, 0
+        places.default_factory = places.__len__
+
+        def rows() -> Iterator[dict]:
+            n = np.zeros(len(places), np.int64)
+            for unseen, found in texts.items():
+                for portion in _portions(found):
+                    ids, tokens = zip(*portion)
+                    joined = np.concatenate(tokens)
+                    if not unseen:
+                        n += np.bincount(joined, minlength=len(n))
+                    packed = pa.compress(joined.tobytes(), "zstd", asbytes=True)
+                    yield {"part": part, "held_out": unseen, "ids": ids, "sizes": [len(t) for t in tokens], "tokens": packed}
+            words = list(places)
+            dealt = np.fromiter(map(crc32, words), np.int64, len(words)) % slices
+            order = np.argsort(dealt, kind="stable")
+            for at in np.split(order, np.flatnonzero(np.diff(dealt[order])) + 1):
+                listed = b" ".join([words[i] for i in at])
+                yield {"part": part, "slice": int(dealt[at[0]]), "places": at.astype(np.uint32).tobytes(), "words": listed, "n": n[at].tobytes()}
+
+        for batch in batches:
+            for doc_id, out, text in zip(*batch.columns):
+                tokens = tokens_of(text.as_py())
+                texts[out.as_py()].append((doc_id.as_py(), np.fromiter(map(places.__getitem__, tokens), np.uint32, len(tokens))))
+                size += len(tokens)
+                if size >= _GROUP_TOKENS:
+                    yield pa.RecordBatch.from_pylist(list(rows()), schema)
+                    part, size = part + 1, 0
+                    for held in (places, *texts.values()):
+                        held.clear()
+        if size:
+            yield pa.RecordBatch.from_pylist(list(rows()), schema)
+
+    return group
+
+
+def _portions(texts: list[tuple]) -> Iterator[list[tuple]]:
+    """Texts (id, tokens), a bounded number of tokens at a time."""
+    held, size = [], 0
+    for text in texts:
+        if held and size + len(text[1]) > _TOKENS_AT_ONCE:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text[1])
+    if held:
+        yield held
 
 
 class Model:
@@ -181,6 +208,67 @@ def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
 
 
+def _arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *_arrays(column, kind)])
+
+
+def _texts(table: pa.Table) -> Iterator[list[np.ndarray]]:
+    """The texts of a group, a portion at a time."""
+    for tokens, sizes in zip(table.column("tokens"), table.column("sizes").to_pylist()):
+        joined = np.frombuffer(pa.decompress(tokens.as_buffer(), 4 * sum(sizes), "zstd"), np.uint32)
+        yield np.split(joined, np.cumsum(sizes)[:-1])
+
+
+def _lists(rows: pa.Table, n: list[np.ndarray], numbers: list[np.ndarray], counts: list[np.ndarray], totals: np.ndarray) -> pa.Table:
+    """Slices of word lists with new counts; the first row carries the totals."""
+    blobs = {k: pa.array([x.tobytes() for x in v], pa.binary()) for k, v in (("numbers", numbers), ("n", n), ("counts", counts))}
+    carried = pa.array([totals.ravel().tolist(), *[None] * (len(rows) - 1)], pa.list_(pa.float64()))
+    return pa.table({"part": rows["part"], "slice": rows["slice"], "places": rows["places"], **blobs, "totals": carried})
+
+
+def _number(rows: pa.Table) -> pa.Table:
+    """Number the words of a slice alike in all groups, and count them over all groups.
+
+    The totals are the learned words, their tokens, and the tokens by state. The states start
+    with shares that differ from word to word.
+    """
+    known = defaultdict()
+    known.default_factory = known.__len__
+    numbers = [np.array([known[w] for w in words.as_py().split(b" ")], np.uint32) for words in rows["words"]]
+    n = np.zeros(len(known), np.int64)
+    for at, here in zip(numbers, _arrays(rows["n"], np.int64)):
+        n[at] += here
+    codes = np.fromiter(map(crc32, known), np.uint64, len(known))
+    shares = 0.5 + (codes[:, None] * _ODD >> np.uint64(40)) / 2**24
+    counts = (n[:, None] * shares / shares.sum(1, keepdims=True)).astype(np.float32)
+    totals = np.array([np.count_nonzero(n), n.sum(), *counts.sum(0, float)])
+    return _lists(rows, [n[at] for at in numbers], numbers, [counts[at] for at in numbers], totals)
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Replace each group's counts of the words of a slice by their sums over all groups."""
+    numbers = _arrays(rows["numbers"], np.uint32)
+    sums = np.zeros((1 + max(int(at.max()) for at in numbers), STATES))
+    for at, here in zip(numbers, _arrays(rows["counts"], np.float32)):
+        sums[at] += here.reshape(-1, STATES)
+    totals = np.sum([x for x in rows["totals"].to_pylist() if x] or [[0.0] * STATES * (STATES + 1)], 0)
+    return _lists(rows, _arrays(rows["n"], np.int64), numbers, [sums[at].astype(np.float32) for at in numbers], totals)
+
+
+def _count(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
+    """Expected counts of one group's words; the totals are the starts, then the transitions."""
+    start, step, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(model.emit)
+    for portion in _texts(texts):
+        for total, part in zip((start, step, emitted), model.expected(portion)):
+            total += part
+    counts = [emitted[at].astype(np.float32) for at in _arrays(words["places"], np.uint32)]
+    return _lists(words, _arrays(words["n"], np.int64), _arrays(words["numbers"], np.uint32), counts, np.vstack([start, step]))
+
+
 class _Learned:
     """What a pass has learned: starts, transitions, and the word lists of all groups.
 
@@ -196,64 +284,42 @@ class _Learned:
         start, step, share, size = self.start, self.step, self.share, self.n_tokens + self.n_words + 1
 
         def run(texts: pa.Table, words: pa.Table) -> pa.Table:
-            words = words.sort_by("place")
-            counts = np.stack([words.column(c).to_numpy() for c in _COUNTS], 1).astype(float)
+            counts = _by_place(words, _joined(words["counts"], np.float32).reshape(-1, STATES))
             return work(Model(start, step, (counts * share + 1) / size), texts, words)
 
         return texts.groupBy("part").cogroup(self.lists.groupBy("part")).applyInArrow(run, schema)
 
 
-def _portions(table: pa.Table) -> Iterator[list[np.ndarray]]:
-    """The texts of a group, a bounded number of tokens at a time."""
-    held, size = [], 0
-    for tokens, n in zip(table.column("tokens"), table.column("size").to_pylist()):
-        if held and size + n > _TOKENS_AT_ONCE:
-            yield held
-            held, size = [], 0
-        data = tokens.as_buffer()
-        held.append(np.frombuffer(data, f"u{data.size // n}"))
-        size += n
-    if held:
-        yield held
+def _by_place(words: pa.Table, values: np.ndarray) -> np.ndarray:
+    ordered = np.empty_like(values)
+    ordered[_joined(words["places"], np.uint32)] = values
+    return ordered
 
 
-def _count(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
-    """Expected counts of one group: its word list, then without a word the starts (row 0) and transitions."""
-    start, step, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(model.emit)
-    for portion in _portions(texts):
-        for total, part in zip((start, step, emitted), model.expected(portion)):
-            total += part
-    rest = pa.table({"place": pa.array(range(STATES + 1), pa.int32())})
-    listed = pa.concat_tables([words.select(["part", "word", "place", "n"]), rest], promote_options="default")
-    for c, n in zip(_COUNTS, np.vstack([emitted, start, step]).astype(np.float32).T.copy()):
-        listed = listed.append_column(c, pa.array(n))
-    return listed
-
-
-def train(texts: DataFrame, lists: DataFrame, rounds: int = ROUNDS) -> _Learned:
-    """Baum-Welch over grouped texts and their word lists (part, word, place, n)."""
-    spark, folder = texts.sparkSession, job_folder(texts.sparkSession, "word-states")
-    everywhere = Window.partitionBy("word")
-    # Shares of the states that differ from word to word, for the passes to start from.
-    shares = [0.5 + F.pmod(F.xxhash64("word", F.lit(s)), F.lit(1000)) / 1000 for s in range(STATES)]
-    counted = lists.select("part", "word", "place", F.sum("n").over(everywhere).alias("n"), (F.min("part").over(everywhere) == F.col("part")).alias("leads"))
-    counted.select("*", *((F.col("n") * s / sum(shares[1:], shares[0])).cast("float").alias(c) for s, c in zip(shares, _COUNTS))).write.parquet(f"{folder}/0")
-    lists = spark.read.parquet(f"{folder}/0")
-    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("n", *_COUNTS)]
-    n_words, n_tokens, *in_state = lists.filter("leads").agg(F.count_if(F.col("n") > 0), *sums).first()
+def _written(lists: DataFrame, path: str, size: int) -> tuple[DataFrame, np.ndarray]:
+    """The lists as written to the shared folder, and the sum of their totals."""
+    lists.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    lists, totals = lists.sparkSession.read.schema(_LISTS).parquet(path), np.zeros(size)
+    for at, total in lists.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col")).collect():
+        totals[at] = total
+    return lists.drop("totals"), totals
+
+
+def train(texts: DataFrame, words: DataFrame, rounds: int = ROUNDS) -> _Learned:
+    """Baum-Welch over grouped texts and the slices of their word lists."""
+    folder = job_folder(texts.sparkSession, "word-states")
+    lists, (n_words, n_tokens, *in_state) = _written(words.groupBy("slice").applyInArrow(_number, _LISTS), f"{folder}/0", 2 + STATES)
     step = np.eye(STATES) * 0.9 + 0.1 / STATES
-    learned = _Learned(np.full(STATES, 1 / STATES), step / step.sum(1, keepdims=True), np.array(in_state, float), lists.drop("leads"), n_tokens, n_words)
+    sizes = int(n_tokens), int(n_words)
+    learned = _Learned(np.full(STATES, 1 / STATES), step / step.sum(1, keepdims=True), np.array(in_state), lists, *sizes)
     for i in range(1, rounds + 1):
         # Each pass reads what the last one wrote, and takes the place of the one before.
-        learned.over(texts.filter("NOT held_out"), _count, _LISTS).write.mode("overwrite").parquet(f"{folder}/{i % 2}")
-        found, total = spark.read.schema(_LISTS).parquet(f"{folder}/{i % 2}"), np.zeros((STATES + 1, STATES))
-        for place, *n in found.filter("part IS NULL").groupBy("place").agg(*map(F.sum, _COUNTS)).collect():
-            total[place] = n
+        counted = learned.over(texts.filter("NOT held_out"), _count, _LISTS)
+        lists, total = _written(counted.groupBy("slice").applyInArrow(_add_up, _LISTS), f"{folder}/{i % 2}", STATES * (STATES + 1))
+        total = total.reshape(-1, STATES)
         start, step = total[0] + 1, total[1:] + 1
-        summed = (F.sum(c).over(everywhere).cast("float").alias(c) for c in _COUNTS)
-        lists = found.filter("part IS NOT NULL").select("part", "word", "place", "n", *summed)
         # Every token is reached by one transition.
-        learned = _Learned(start / start.sum(), step / step.sum(1, keepdims=True), total[1:].sum(0), lists, n_tokens, n_words)
+        learned = _Learned(start / start.sum(), step / step.sum(1, keepdims=True), total[1:].sum(0), lists, *sizes)
     return learned
 
 
@@ -264,25 +330,26 @@ def score_texts(docs: DataFrame) -> DataFrame:
     learned from all documents outside the held-out seventh.
     """
     spark, folder = docs.sparkSession, job_folder(docs.sparkSession, "language-model")
-    docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), "text").mapInArrow(_group, _GROUPED).write.parquet(folder)
+    slices = _SLICES + (docs.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0) // _SLICE_CHARS
+    grouped = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), "text").mapInArrow(_group(slices), _GROUPED)
+    grouped.write.option("compression", "zstd").parquet(folder)
     # Read once for each side, as a table can't be grouped together with itself.
-    texts, lists = (spark.read.schema(_GROUPED).parquet(folder) for _ in range(2))
-    texts = texts.filter("word IS NULL").select("part", "doc_id", "held_out", "size", "tokens")
-    lists = lists.filter("word IS NOT NULL").select("part", "word", "place", "n")
+    texts, words = (spark.read.schema(_GROUPED).parquet(folder) for _ in range(2))
+    texts = texts.filter("slice IS NULL").select("part", "held_out", "ids", "sizes", "tokens")
+    words = words.filter("slice IS NOT NULL").select("part", "slice", "places", "words", "n")
     with _shuffles_removed(spark):
-        learned = train(texts, lists)
+        learned = train(texts, words)
     n, v = learned.n_tokens, learned.n_words
 
     def score(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
-        counts = words.column("n").to_numpy()
+        counts = _by_place(words, _joined(words["n"], np.int64))
         base, found = np.log10((counts + 1) / (n + v + 1)), []
-        for portion in _portions(texts):
+        for ids, unseen, portion in zip(texts["ids"].to_pylist(), texts["held_out"].to_pylist(), _texts(texts)):
             likelihood = model.forward(portion)[0] / np.log(10)
-            found += [(np.count_nonzero(counts[t]), base[t].sum(), x) for t, x in zip(portion, likelihood)]
-        known, single, scores = zip(*found)
-        columns = [texts.column("doc_id"), texts.column("held_out"), texts.column("size"), pa.array(known, pa.int64()), pa.array([n] * len(known), pa.int64())]
-        names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        return pa.table([*columns, pa.array(single, pa.float64()), pa.array(scores, pa.float64())], names)
+            found += [(i, unseen, len(t), np.count_nonzero(counts[t]), n, base[t].sum(), x) for i, t, x in zip(ids, portion, likelihood)]
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
 
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    types = [pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2]
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return learned.over(texts, score, schema)
