@@ -26,6 +26,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,19 +39,26 @@ _STRETCH = 64
 #: Steps after which products of probabilities are scaled, well before they leave the range of a float.
 _SCALED = 8
 _TOKENS_AT_ONCE = 400_000
+_TEXTS_AT_ONCE = 250
 _GROUP_TOKENS = 4_000_000
 #: Slices of the word lists: this many, and one more for every so many characters of text.
 _SLICES, _SLICE_CHARS = 256, 1 << 28
 _END = b"\n"
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _GROUPED = "part long, held_out boolean, ids array<long>, sizes array<long>, tokens binary, slice long, places binary, words binary, n binary"
 #: Odd numbers that spread a checksum over the states.
 _ODD = np.random.default_rng(3).integers(1, 2**63, STATES, dtype=np.uint64) | np.uint64(1)
 _LISTS = "part long, slice long, places binary, numbers binary, n binary, counts binary, totals array<double>"
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    return [*(text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split(), _END]
+def _tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of a batch, the tokens of all its texts as places among them, and their number by text."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    words = split.flatten()
+    filled = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
+    coded = words.dictionary_encode()
+    sizes = np.bincount(pc.list_parent_indices(split).to_numpy()[filled], minlength=len(texts))
+    listed = [*coded.dictionary.cast(pa.large_binary()).to_pylist(), _END]
+    return listed, np.insert(coded.indices.to_numpy()[filled], np.cumsum(sizes), len(listed) - 1), sizes + 1
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -89,16 +97,21 @@ def _group(slices: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 listed = b" ".join([words[i] for i in at])
                 yield {"part": part, "slice": int(dealt[at[0]]), "places": at.astype(np.uint32).tobytes(), "words": listed, "n": n[at].tobytes()}
 
-        for batch in batches:
-            for doc_id, out, text in zip(*batch.columns):
-                tokens = tokens_of(text.as_py())
-                texts[out.as_py()].append((doc_id.as_py(), np.fromiter(map(places.__getitem__, tokens), np.uint32, len(tokens))))
-                size += len(tokens)
-                if size >= _GROUP_TOKENS:
-                    yield pa.RecordBatch.from_pylist(list(rows()), schema)
-                    part, size = part + 1, 0
-                    for held in (places, *texts.values()):
-                        held.clear()
+        # A few texts at a time, so that their words stay in the processor's cache.
+        for batch in (whole.slice(i, _TEXTS_AT_ONCE) for whole in batches for i in range(0, len(whole), _TEXTS_AT_ONCE)):
+            words, tokens, sizes = _tokens(batch.column(2))
+            place = np.full(len(words), -1)
+            used = np.unique(tokens)
+            place[used] = [places[words[i]] for i in used]
+            found = np.split(place[tokens].astype(np.uint32), np.cumsum(sizes)[:-1])
+            for doc_id, out, text in zip(*(c.to_pylist() for c in batch.columns[:2]), found):
+                texts[out].append((doc_id, text))
+            size += len(tokens)
+            if size >= _GROUP_TOKENS:
+                yield pa.RecordBatch.from_pylist(list(rows()), schema)
+                part, size = part + 1, 0
+                for held in (places, *texts.values()):
+                    held.clear()
         if size:
             yield pa.RecordBatch.from_pylist(list(rows()), schema)
 
@@ -145,7 +158,8 @@ class Model:
         ends = np.cumsum(live)
         steps = [(n, slice(end - n, end)) for n, end in zip(live, ends) if n]
 
-        matrix, scale = np.repeat(np.eye(k)[:, :, None], len(order), 2), np.zeros(len(order))
+        kind = self.emit.dtype
+        matrix, scale = np.repeat(np.eye(k, dtype=kind)[:, :, None], len(order), 2), np.zeros(len(order))
         for t, (n, at) in enumerate(steps):
             matrix[:, :, :n] = (self.step.T @ matrix[:, :, :n]) * emitted[:, at]
             if t % _SCALED == _SCALED - 1 or t == len(steps) - 1:
@@ -153,7 +167,7 @@ class Model:
                 matrix[:, :, :n] /= size
                 scale[:n] += np.log(size)
 
-        before = np.zeros((k, len(order)))
+        before = np.zeros((k, len(order)), kind)
         state, total = np.repeat(self.start[:, None], len(texts), 1), np.zeros(len(texts))
         for i in range(counts.max(initial=0)):
             rows = np.flatnonzero(counts > i)
@@ -168,7 +182,7 @@ class Model:
         """Expected starts, transitions and emissions of the texts."""
         _, counts, first, rank, steps, tokens, emitted, matrix, before = self.forward(texts)
         k = len(self.start)
-        beta, state = np.ones_like(before), np.ones((k, len(texts)))
+        beta, state = np.ones_like(before), np.ones((k, len(texts)), before.dtype)
         for i in range(counts.max(initial=0) - 1, -1, -1):
             rows = np.flatnonzero(counts > i)
             at = rank[first[rows] + i]
@@ -262,8 +276,11 @@ def _add_up(rows: pa.Table) -> pa.Table:
 def _count(model: Model, texts: pa.Table, words: pa.Table) -> pa.Table:
     """Expected counts of one group's words; the totals are the starts, then the transitions."""
     start, step, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(model.emit)
+    # Only a word's ratios between the states matter here, and single precision does for those.
+    ratios = model.emit / model.emit.max(1, keepdims=True)
+    single = Model(*(x.astype(np.float32) for x in (model.start, model.step, ratios)))
     for portion in _texts(texts):
-        for total, part in zip((start, step, emitted), model.expected(portion)):
+        for total, part in zip((start, step, emitted), single.expected(portion)):
             total += part
     counts = [emitted[at].astype(np.float32) for at in _arrays(words["places"], np.uint32)]
     return _lists(words, _arrays(words["n"], np.int64), _arrays(words["numbers"], np.uint32), counts, np.vstack([start, step]))
