@@ -22,11 +22,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,7 @@ _GROUP_TOKENS = 4_000_000
 #: Slices of the word lists: this many, and one more for every so many characters of text.
 _SLICES, _SLICE_CHARS = 256, 1 << 28
 _END = b"\n"
+_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _GROUPED = "part long, held_out boolean, ids array<long>, sizes array<long>, tokens binary, slice long, places binary, words binary, n binary"
 #: Odd numbers that spread a checksum over the states.
 _ODD = np.random.default_rng(3).integers(1, 2**63, STATES, dtype=np.uint64) | np.uint64(1)
@@ -51,14 +52,11 @@ _LISTS = "part long, slice long, places binary, numbers binary, n binary, counts
 
 
 def _tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The distinct words of a batch, the tokens of all its texts as places among them, and their number by text."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
-    words = split.flatten()
-    filled = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
-    coded = words.dictionary_encode()
-    sizes = np.bincount(pc.list_parent_indices(split).to_numpy()[filled], minlength=len(texts))
-    listed = [*coded.dictionary.cast(pa.large_binary()).to_pylist(), _END]
-    return listed, np.insert(coded.indices.to_numpy()[filled], np.cumsum(sizes), len(listed) - 1), sizes + 1
+    """The distinct words of some texts, their tokens as places among them, and their number by text."""
+    split = [[*(t or "").encode("utf-8", "surrogatepass").translate(_LOWER).split(), _END] for t in texts.to_pylist()]
+    tokens = list(chain.from_iterable(split))
+    place = {word: i for i, word in enumerate(dict.fromkeys(tokens))}
+    return list(place), np.fromiter(map(place.__getitem__, tokens), np.int64, len(tokens)), np.array([len(t) for t in split])
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -100,10 +98,8 @@ def _group(slices: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
         # A few texts at a time, so that their words stay in the processor's cache.
         for batch in (whole.slice(i, _TEXTS_AT_ONCE) for whole in batches for i in range(0, len(whole), _TEXTS_AT_ONCE)):
             words, tokens, sizes = _tokens(batch.column(2))
-            place = np.full(len(words), -1)
-            used = np.unique(tokens)
-            place[used] = [places[words[i]] for i in used]
-            found = np.split(place[tokens].astype(np.uint32), np.cumsum(sizes)[:-1])
+            place = np.array([places[word] for word in words], np.uint32)
+            found = np.split(place[tokens], np.cumsum(sizes)[:-1])
             for doc_id, out, text in zip(*(c.to_pylist() for c in batch.columns[:2]), found):
                 texts[out].append((doc_id, text))
             size += len(tokens)
