@@ -11,7 +11,7 @@ recomputed for different report columns:
 2. One grouping-sets aggregation turns those pairs into per-order rows and
    per-product rows at once.
 3. Per-order rows become customer contributions; orders without lines enter
-   through a count of orders per customer. Both are unioned with the product
+   through the orders themselves. Both are unioned with the product
    rows and summed per (period, kind, customer, product): the *entity rows*.
    Their columns are additive, which is how day-level rows roll up into
    longer, overlapping periods.
@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omzet.functions.amounts import line_amount
+from omzet.operators.sizing import deal
 
 CUSTOMER, PRODUCT = "customer", "product"
 _LINE = "_is_line"
@@ -54,9 +55,13 @@ METRIC_COLUMNS = (
 )
 
 
-def line_rows(lines: DataFrame) -> DataFrame:
-    """Lines reduced to what the rollup reads: keys, amount, quantity, a line marker."""
+def line_rows(lines: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
+    """Lines reduced to what the rollup reads: keys, amount, quantity, a line marker.
+
+    ``order_columns`` are columns of their orders that the lines already carry.
+    """
     return lines.select(
+        *order_columns,
         "order_id",
         "product_id",
         line_amount().alias("amount"),
@@ -69,13 +74,21 @@ def _sum_all(columns) -> list[Column]:
     return [F.expr(f"sum({c}) AS {c}") for c in columns]
 
 
-def entity_rows(orders: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Customer and product rows per period key (see the module notes)."""
+def entity_rows(orders: DataFrame, lines: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Customer and product rows per period key (see the module notes).
+
+    ``tasks`` deals orders and lines to that many tasks (see ``sizing.order_tasks``).
+    """
+    tagged, sold = orders.select(*keys, "order_id", "customer_id"), line_rows(lines)
+    sold = deal(tagged, tasks, "order_id").join(deal(sold, tasks, "order_id"), "order_id")
+    return sold_entity_rows(tagged, sold, keys)
+
+
+def sold_entity_rows(orders: DataFrame, sold: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``entity_rows`` from orders and ``sold``: their ``line_rows``, each with the columns of its order."""
     keys = list(keys)
-    tagged = orders.select(*keys, "order_id", "customer_id")
     pairs = (
-        tagged.join(line_rows(lines), "order_id")
-        .groupBy(*keys, "order_id", "customer_id", "product_id")
+        sold.groupBy(*keys, "order_id", "customer_id", "product_id")
         .agg(
             F.expr("sum(amount) AS revenue"),
             F.expr("count(amount) AS n_priced"),
@@ -104,16 +117,19 @@ def entity_rows(orders: DataFrame, lines: DataFrame, keys: Sequence[str]) -> Dat
         "IF(per_order, n_lines, 0L) AS n_lines",
         "IF(per_order, n_pairs, 0L) AS n_pairs",
     )
-    counts = tagged.groupBy(*keys, "customer_id").agg(
-        F.expr(f"'{CUSTOMER}' AS kind"),
-        F.expr("CAST(NULL AS BIGINT) AS product_id"),
-        F.expr("count(1) AS n_orders"),
-        F.expr("0L AS n_with_lines"),
-        F.expr("0L AS n_priced_orders"),
-        F.expr("CAST(NULL AS DOUBLE) AS revenue"),
-        F.expr("CAST(NULL AS BIGINT) AS units"),
-        F.expr("0L AS n_lines"),
-        F.expr("0L AS n_pairs"),
+    # Summed with the rest: an aggregation of its own would be small enough to end up in one task.
+    counts = orders.selectExpr(
+        *keys,
+        f"'{CUSTOMER}' AS kind",
+        "customer_id",
+        "CAST(NULL AS BIGINT) AS product_id",
+        "1L AS n_orders",
+        "0L AS n_with_lines",
+        "0L AS n_priced_orders",
+        "CAST(NULL AS DOUBLE) AS revenue",
+        "CAST(NULL AS BIGINT) AS units",
+        "0L AS n_lines",
+        "0L AS n_pairs",
     )
     return regroup(counts.unionByName(contributions), keys)
 
@@ -213,9 +229,9 @@ def finish_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def period_results(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame,
-                   keys: Sequence[str]) -> DataFrame:
+                   keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Metrics and winners per period key of period-tagged orders."""
-    return finish(entity_rows(orders, lines, keys), customers, products, keys)
+    return finish(entity_rows(orders, lines, keys, tasks), customers, products, keys)
 
 
 def zero_filled(metrics: DataFrame) -> DataFrame:

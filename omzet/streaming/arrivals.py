@@ -3,15 +3,17 @@
 Headers may arrive long after their order date, and a line before or after its header.
 Nothing is kept in streaming state. Each micro-batch
 
-1. stores its rows under ``rows/batch=<id>``, divided by blocks of order numbers, and under
-   ``places/batch=<id>`` which blocks hold orders of which period;
-2. finds the periods of the orders that it touches, reading their blocks only;
-3. works these periods out anew from the blocks that hold their orders, and stores the result
-   under ``results/batch=<id>``. The latest result of a period counts.
+1. stores its rows under ``rows/batch=<id>``, divided by blocks of order numbers;
+2. joins orders to lines where one of the two is new, looking for the other in the same blocks
+   only, and stores new orders and newly joined lines under ``dated/batch=<id>``, divided by month;
+3. works the periods of these rows out anew from their months, and stores the result under
+   ``results/batch=<id>``. The latest result of a period counts.
 
 A batch that runs again after a stop overwrites its own folders, so no row is lost or counted
-twice. As order numbers follow the calendar, a batch reads the blocks around its days; should
-they not, it reads more blocks and the result is the same.
+twice. As each order and line is joined once and filed under its month, a batch costs what its
+own periods hold, however much is stored: a few orders with a wrong, far-off date don't make it
+read the rest. Should order numbers not follow the calendar, step 2 reads more blocks and the
+result is the same.
 """
 
 from __future__ import annotations
@@ -26,24 +28,39 @@ from pyspark.sql.streaming import StreamingQuery
 from omzet.functions.periods import GRAIN_TYPE, period_end, period_start
 from omzet.operators import reports, rollup
 from omzet.operators.rankings import best_products
+from omzet.operators.sizing import order_tasks
 from omzet.sources import tables as src
 
 ORDERS_PER_BLOCK = 1_000_000
+# Every batch has fixed costs and works out its first and last periods again in the next one.
+BYTES_PER_BATCH = 1_000_000_000
 ROWS = (
     "order_id long, is_header boolean, customer_id string, order_date date, "
     "product_id long, unit_price float, quantity long, discount float"
 )
+DATED = (
+    "order_id long, is_header boolean, customer_id string, start_date date, "
+    "product_id long, unit_price float, quantity long, discount float"
+)
 _STARTS = ["start_date"]
+_ORDER = ["start_date", "customer_id"]
 
-# What is worked out for periods, from their orders (tagged with start_date) and the lines.
+# What is worked out for periods, from their orders (tagged with start_date) and the lines of
+# these orders, each with the start_date and customer_id of its order.
 Figures = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def _entity_rows(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    # With the lines of an order in one place, it leaves there as one row.
+    sold = rollup.line_rows(lines, _ORDER).repartition(order_tasks(orders) or 1, "order_id")
+    return rollup.sold_entity_rows(orders, sold, _STARTS)
+
+
 def report_figures(grain: str, customers: DataFrame, products: DataFrame) -> Figures:
     """The wide sales report of each period."""
 
     def figures(orders: DataFrame, lines: DataFrame) -> DataFrame:
-        results = rollup.period_results(orders, lines, customers, products, _STARTS)
+        results = rollup.finish(_entity_rows(orders, lines), customers, products, _STARTS)
         periods = orders.select("start_date").distinct().select(
             F.lit(GRAIN_TYPE[grain]).alias("type"), "start_date", period_end(F.col("start_date"), grain).alias("end_date")
         )
@@ -54,7 +71,7 @@ def report_figures(grain: str, customers: DataFrame, products: DataFrame) -> Fig
 
 def revenue_figures(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Revenue, orders and units of each period."""
-    metrics = rollup.finish_metrics(rollup.entity_rows(orders, lines, _STARTS), _STARTS)
+    metrics = rollup.finish_metrics(_entity_rows(orders, lines), _STARTS)
     return metrics.select("start_date", "total_revenue", "order_count", "units_sold")
 
 
@@ -62,17 +79,17 @@ def best_product_figures(products: DataFrame) -> Figures:
     """The best-selling catalogue product of each period."""
 
     def figures(orders: DataFrame, lines: DataFrame) -> DataFrame:
-        units = orders.join(lines, "order_id").groupBy("start_date", "product_id").agg(F.sum("quantity").alias("units"))
+        units = lines.groupBy("start_date", "product_id").agg(F.sum("quantity").alias("units"))
         return best_products(units, products, _STARTS)
 
     return figures
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 64) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """An export as a stream of its files, in the order in which they came."""
     # A stream accepts a single file only as a pattern.
     pattern = f"{folder.rstrip('/')}/{table}.parque[t]"
-    return spark.readStream.schema(src.SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(src.SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
 class StreamedPeriods:
@@ -87,27 +104,34 @@ class StreamedPeriods:
         rows.write.mode("overwrite").partitionBy(*divided_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _rows(self, blocks: list[int]) -> DataFrame:
-        stored = self.spark.read.schema(f"{ROWS}, block long, batch long").parquet(f"{self.folder}/rows")
-        return stored.where(F.col("block").isin(blocks))
+    def _stored(self, name: str, columns: str, part: str, parts: DataFrame) -> DataFrame:
+        """Stored rows of those values of ``part`` that ``parts`` has: a number for a million orders, a date for a month."""
+        wanted = [r[0] for r in parts.select(part).distinct().collect()]
+        return self.spark.read.schema(f"{columns}, batch long").parquet(f"{self.folder}/{name}").where(F.col(part).isin(wanted))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch and work out the periods that it touches."""
         block = F.floor(F.col("order_id") / self.orders_per_block)
         new = self._store(batch.where("order_id IS NOT NULL").withColumn("block", block), "rows", batch_id, "block")
-        start = period_start(F.col("order_date"), self.grain).alias("start_date")
-        dated = F.col("is_header") & F.col("order_date").isNotNull()
-        self._store(new.where(dated).select(start, "block").distinct(), "places", batch_id)
-        # One number for each million orders, and one date for each period.
-        touched = [r.block for r in new.select("block").distinct().collect()]
-        orders = self._rows(touched).where(dated).join(new.select("order_id"), "order_id", "left_semi")
-        periods = self._store(orders.select(start).distinct(), "periods", batch_id)
-        places = self.spark.read.schema("start_date date, block long").parquet(f"{self.folder}/places")
-        blocks = [r.block for r in places.join(periods, "start_date", "left_semi").select("block").distinct().collect()]
-        stored = self._rows(blocks)
-        orders = stored.where(dated).select("order_id", "customer_id", "order_date", start)
-        lines = stored.where("NOT is_header").select("order_id", "product_id", "unit_price", "quantity", "discount")
-        self._store(self.figures(orders.join(periods, "start_date", "left_semi"), lines), "results", batch_id)
+        stored = self._stored("rows", f"{ROWS}, block long", "block", new)
+        dated = stored.where("is_header AND order_date IS NOT NULL").select(
+            "order_id", "customer_id", period_start(F.col("order_date"), self.grain).alias("start_date"), "batch"
+        )
+        lines = stored.where("NOT is_header").select(
+            "order_id", "product_id", "unit_price", "quantity", "discount", F.col("batch").alias("line_batch")
+        )
+        # Each order meets each of its lines in the later one's batch.
+        met = dated.join(lines, "order_id").where(F.greatest("batch", "line_batch") == batch_id).drop("line_batch")
+        arrived = (
+            dated.where(F.col("batch") == batch_id).withColumn("is_header", F.lit(True))
+            .unionByName(met.withColumn("is_header", F.lit(False)), allowMissingColumns=True)
+            .drop("batch").withColumn("month", F.trunc("start_date", "month"))
+        )
+        touched = self._store(arrived, "dated", batch_id, "month")
+        periods = touched.select("start_date").distinct()
+        known = self._stored("dated", f"{DATED}, month date", "month", touched).join(F.broadcast(periods), "start_date", "left_semi")
+        orders = known.where("is_header").select("start_date", "order_id", "customer_id")
+        self._store(self.figures(orders, known.where("NOT is_header")), "results", batch_id)
 
     def start(self, order_headers: DataFrame, order_details: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Start, or go on after a stop, over the streamed exports."""
@@ -123,7 +147,7 @@ class StreamedPeriods:
         try:
             stored = self.spark.read.parquet(f"{self.folder}/results")
         except AnalysisException:  # no batch has come yet
-            rows = self.spark.createDataFrame([], f"{ROWS}, start_date date")
-            return self.figures(rows, rows.drop("customer_id", "order_date", "start_date"))
+            rows = self.spark.createDataFrame([], DATED)
+            return self.figures(rows, rows)
         figures = F.struct(*[c for c in stored.columns if c != "batch"])
         return stored.groupBy("start_date").agg(F.max_by(figures, "batch").alias("latest")).select("latest.*")

@@ -83,6 +83,21 @@ def test_a_repeated_batch_changes_nothing(spark):
     assert sorted(periods.results().collect()) == before != []
 
 
+DATED_ONCE = {
+    "daily_report": (lambda t: report_figures("day", t.customers, t.products), "day"),
+}
+
+
+@pytest.mark.parametrize("name", DATED_ONCE)
+def test_each_order_and_line_is_dated_once(spark, name):
+    """What a batch reads again is its own months, not all that was ever stored."""
+    figures, grain = DATED_ONCE[name]
+    periods = _run_in_two_parts(spark, figures(build(spark)), grain)
+    dated = spark.read.parquet(f"{periods.folder}/dated")
+    assert dated.where("is_header").count() == len(ORDERS)
+    assert dated.where("NOT is_header").count() == len(ALL_LINES)
+
+
 def test_nothing_has_arrived(spark):
     folder = tempfile.mkdtemp(prefix="omzet-stream-")
     assert StreamedPeriods(spark, folder, "day", revenue_figures).results().collect() == []
