@@ -85,6 +85,7 @@ def test_a_repeated_batch_changes_nothing(spark):
 
 DATED_ONCE = {
     "daily_report": (lambda t: report_figures("day", t.customers, t.products), "day"),
+    "weekly_report": (lambda t: report_figures("week", t.customers, t.products), "week"),
 }
 
 
