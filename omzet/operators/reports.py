@@ -32,7 +32,7 @@ from omzet.functions.periods import GRAIN_TYPE, resolve
 from omzet.functions.text import plain_text, shortest_scientific
 from omzet.operators import blocks, rollup
 from omzet.operators.metrics import series_results
-from omzet.operators.sizing import broadcast_if_small
+from omzet.operators.sizing import ENTITY_ROWS_PER_TASK, broadcast_if_small, order_tasks, tasks_for
 from omzet.sources.tables import SalesTables
 
 # Report column for each period metric, in report order.
@@ -173,8 +173,10 @@ def batch_results(tables: SalesTables, periods: DataFrame) -> DataFrame:
     """
     keys = ["start_date", "end_date"]
     orders = tables.orders.where(F.col("order_date").isNotNull())
-    days = rollup.entity_rows(orders, tables.lines, ["order_date"])
-    dealt = rollup.with_known(days, tables.customers, tables.products).repartition("kind", "customer_id", "product_id")
+    days = rollup.entity_rows(orders, tables.lines, ["order_date"], order_tasks(orders))
+    # There are about as many rows per day and customer or product as lines, or fewer.
+    tasks = tasks_for(tables.lines, ENTITY_ROWS_PER_TASK) or 1
+    dealt = rollup.with_known(days, tables.customers, tables.products).repartition(tasks, "kind", "customer_id", "product_id")
     covering = broadcast_if_small(blocks.period_blocks(periods))
     joined = block_rows(dealt, ["_known"]).join(covering, ["grain", "block"])
     return rollup.finish_known(rollup.regroup(joined, [*keys, "_known"]), tables.customers, tables.products, keys)
