@@ -17,6 +17,7 @@ SERIES = {
 
 BATCHES = {
     "sales_report_batch": reports.sales_report_batch,
+    "sales_report_batch_key_value": reports.sales_report_batch_key_value,
 }
 JOBS = {
 }
