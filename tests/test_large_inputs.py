@@ -59,6 +59,15 @@ def test_batch(spark, monkeypatch, capsys, batch):
     _same(found, expected)
 
 
+def test_products_bought_together(spark, monkeypatch, capsys):
+    tables = build(spark)
+    expected = baskets.products_bought_together(tables)
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 2)
+    found = baskets.products_bought_together(tables)
+    assert f", {-(-len(LINES) // 2)}), REPARTITION_BY_NUM" in _plan(found, capsys)
+    _same(found, expected)
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_scheduled_jobs(spark, monkeypatch, data_dir, tmp_path, job):
     expected = JOBS[job](spark, f"{data_dir}/sf0.001", f"{tmp_path}/one")
