@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from omzet.operators import reports, rollup
+from omzet.operators.sizing import order_tasks
 from omzet.session import job_folder, require_ansi
 from omzet.sources import tables as src
 
@@ -69,7 +70,9 @@ class DailyReportStore:
         days = new.where(F.col("order_date").isNotNull()).select(F.col("order_date").alias("start_date")).distinct()
         handled = src.scan_orders(loaded).join(days, F.col("order_date") == F.col("start_date"), "left_semi")
         handled = handled.withColumn("start_date", F.col("order_date"))
-        results = rollup.period_results(handled, tables.lines, tables.customers, tables.products, ["start_date"])
+        results = rollup.period_results(
+            handled, tables.lines, tables.customers, tables.products, ["start_date"], order_tasks(handled)
+        )
         periods = days.select(F.lit("harian").alias("type"), "start_date", F.col("start_date").alias("end_date"))
         rows = reports.attach(periods, results, ["start_date"])
         if commit is not None:

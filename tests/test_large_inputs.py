@@ -20,6 +20,7 @@ BATCHES = {
     "sales_report_batch_key_value": reports.sales_report_batch_key_value,
 }
 JOBS = {
+    "nightly_report_refresh": refresh.nightly_report_refresh,
 }
 
 
