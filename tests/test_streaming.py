@@ -87,6 +87,7 @@ DATED_ONCE = {
     "daily_report": (lambda t: report_figures("day", t.customers, t.products), "day"),
     "weekly_report": (lambda t: report_figures("week", t.customers, t.products), "week"),
     "revenue": (lambda t: revenue_figures, "day"),
+    "best_product": (lambda t: best_product_figures(t.products), "day"),
 }
 
 
