@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from omzet.functions.amounts import line_amount
 from omzet.functions.periods import GRAINS, grain_step, period_end, period_start
 from omzet.operators import rollup
+from omzet.operators.sizing import order_tasks
 from omzet.sources.tables import SalesTables
 
 def as_date(value) -> Column:
@@ -186,7 +187,7 @@ def series_results(tables: SalesTables, grain: str, first_date=None, last_date=N
     """Periods of a series, and metrics and winners keyed by start_date."""
     periods = series_periods(tables, grain, first_date, last_date)
     orders = series_orders(tables, grain, first_date, last_date)
-    results = rollup.period_results(orders, tables.lines, tables.customers, tables.products, ["start_date"])
+    results = rollup.period_results(orders, tables.lines, tables.customers, tables.products, ["start_date"], order_tasks(orders))
     return periods, results
 
 
@@ -194,7 +195,7 @@ def period_metrics_series(tables: SalesTables, grain: str, first_date=None, last
     """All nine metrics for every period of a grain touching a span, empty ones as zeros."""
     periods = series_periods(tables, grain, first_date, last_date)
     orders = series_orders(tables, grain, first_date, last_date)
-    results = rollup.finish_metrics(rollup.entity_rows(orders, tables.lines, ["start_date"]), ["start_date"])
+    results = rollup.finish_metrics(rollup.entity_rows(orders, tables.lines, ["start_date"], order_tasks(orders)), ["start_date"])
     return rollup.zero_filled(periods.join(results, "start_date", "left")).select(
         *_KEYS, *rollup.METRIC_COLUMNS
     )

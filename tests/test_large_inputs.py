@@ -13,6 +13,7 @@ from .compare import same_rows
 from .fixture import LINES, ORDERS, build
 
 SERIES = {
+    "best_product_series": lambda t: rankings.best_product_series(t, "day"),
 }
 
 BATCHES = {
