@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from omzet.operators.sizing import LINES_PER_TASK, deal, tasks_for
 from omzet.sources.load import typed_rows
 from omzet.sources.tables import PRIMARY_KEYS, SCHEMAS, read_raw
 
@@ -34,11 +35,11 @@ CONSTRAINTS = {
 }
 
 
-def with_outcome(rows: DataFrame, keys: list[str], name: str | None, parents: dict[str, DataFrame]) -> DataFrame:
+def with_outcome(rows: DataFrame, keys: list[str], name: str | None, parents: dict[str, DataFrame], tasks: int | None = None) -> DataFrame:
     """The rows with their ``outcome``.
 
     ``parents`` has, for each referring column, the accepted keys under that name, each once.
-    A null reference is allowed. Null keys are compared like others.
+    A null reference is allowed. Null keys are compared like others, by ``tasks`` tasks if given.
     """
     found = []
     for column, accepted in parents.items():
@@ -51,6 +52,7 @@ def with_outcome(rows: DataFrame, keys: list[str], name: str | None, parents: di
         F.lit(False),
     )
     rows = rows.withColumn("outcome", F.when(too_long, "length").when(lost, "reference"))
+    rows = deal(rows, tasks, *keys)
     # Rows that are out already don't compete for their key.
     place = F.row_number().over(Window.partitionBy(*keys, F.col("outcome").isNull()).orderBy(*keys))
     first = F.when(place == 1, ACCEPTED).otherwise("repeated_key")
@@ -66,7 +68,7 @@ def load_constrained_tables(spark: SparkSession, source_dir: str, target_dir: st
             for column, parent in references.items()
         }
         rows = typed_rows(read_raw(spark, source_dir, table), table)
-        outcomes = with_outcome(rows, PRIMARY_KEYS[table], name, parents)
+        outcomes = with_outcome(rows, PRIMARY_KEYS[table], name, parents, tasks_for(rows, LINES_PER_TASK))
         outcomes.write.partitionBy("outcome").parquet(f"{target_dir}/{table}")
         schema = T.StructType([*SCHEMAS[table].fields, T.StructField("outcome", T.StringType())])
         written[table] = spark.read.schema(schema).parquet(f"{target_dir}/{table}")

@@ -71,6 +71,14 @@ def test_products_bought_together(spark, monkeypatch, capsys):
     _same(found, expected)
 
 
+def test_constraints(spark, capsys):
+    rows = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (2, 1), (2, 1)], "order_id long, product_id long")
+    found = constraints.with_outcome(rows, ["order_id", "product_id"], None, {}, tasks=3)
+    assert ", 3), REPARTITION_BY_NUM" in _plan(found, capsys)
+    assert found.where("outcome = 'accepted'").count() == 3
+    assert found.where("outcome = 'repeated_key'").count() == 2
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_scheduled_jobs(spark, monkeypatch, data_dir, tmp_path, job):
     expected = JOBS[job](spark, f"{data_dir}/sf0.001", f"{tmp_path}/one")
