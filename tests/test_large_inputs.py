@@ -26,6 +26,7 @@ BATCHES = {
 }
 JOBS = {
     "nightly_report_refresh": refresh.nightly_report_refresh,
+    "publish_monthly_reports": refresh.publish_monthly_reports,
 }
 
 
