@@ -15,6 +15,7 @@ from .fixture import LINES, ORDERS, build
 SERIES = {
     "best_product_series": lambda t: rankings.best_product_series(t, "day"),
     "period_metrics_series": lambda t: metrics.period_metrics_series(t, "week"),
+    "weekly_sales_report": reports.weekly_sales_report,
     "monthly_sales_report": reports.monthly_sales_report,
     "monthly_report_key_value": reports.monthly_report_key_value,
     "yearly_sales_report": reports.yearly_sales_report,
