@@ -14,6 +14,7 @@ from .fixture import LINES, ORDERS, build
 
 SERIES = {
     "best_product_series": lambda t: rankings.best_product_series(t, "day"),
+    "best_customer_series": lambda t: rankings.best_customer_series(t, "day"),
     "period_metrics_series": lambda t: metrics.period_metrics_series(t, "week"),
     "weekly_sales_report": reports.weekly_sales_report,
     "monthly_sales_report": reports.monthly_sales_report,
