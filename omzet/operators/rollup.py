@@ -134,6 +134,34 @@ def sold_entity_rows(orders: DataFrame, sold: DataFrame, keys: Sequence[str]) ->
     return regroup(counts.unionByName(contributions), keys)
 
 
+def report_rows(orders: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Entity rows without ``n_pairs`` (no report shows it), from lines that carry their order's columns.
+
+    Without pairs, the lines of an order can be summed before they are shuffled, and products need
+    neither orders nor a join.
+    """
+    keys = list(keys)
+    sold = lines.select(*keys, "order_id", "customer_id", line_amount().alias("amount"), "quantity", F.lit(0).alias("is_order"))
+    headers = orders.select(*keys, "order_id", "customer_id", F.lit(1).alias("is_order"))
+    per_order = sold.unionByName(headers, allowMissingColumns=True).groupBy(*keys, "order_id", "customer_id").agg(
+        F.expr("sum(is_order) AS n_orders"),
+        F.expr("sum(1 - is_order) AS n_lines"),
+        F.expr("count(amount) AS n_priced"),
+        F.expr("sum(amount) AS revenue"),
+        F.expr("sum(quantity) AS units"),
+    )
+    customers = per_order.groupBy(*keys, "customer_id").agg(
+        F.expr("sum(n_orders) AS n_orders"),
+        F.expr("count_if(n_lines > 0) AS n_with_lines"),
+        F.expr("count_if(n_priced > 0) AS n_priced_orders"),
+        *_sum_all(("revenue", "units", "n_lines")),
+    )
+    products = lines.groupBy(*keys, "product_id").agg(F.expr("sum(quantity) AS units"))
+    return customers.withColumn("kind", F.lit(CUSTOMER)).unionByName(
+        products.withColumn("kind", F.lit(PRODUCT)), allowMissingColumns=True
+    ).withColumn("n_pairs", F.lit(None).cast("long"))
+
+
 def regroup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Entity rows summed per period key (finer periods into coarser ones)."""
     return rows.groupBy(*keys, "kind", "customer_id", "product_id").agg(*_sum_all(SUMS))

@@ -60,7 +60,7 @@ def report_figures(grain: str, customers: DataFrame, products: DataFrame) -> Fig
     """The wide sales report of each period."""
 
     def figures(orders: DataFrame, lines: DataFrame) -> DataFrame:
-        results = rollup.finish(_entity_rows(orders, lines), customers, products, _STARTS)
+        results = rollup.finish(rollup.report_rows(orders, lines, _STARTS), customers, products, _STARTS)
         periods = orders.select("start_date").distinct().select(
             F.lit(GRAIN_TYPE[grain]).alias("type"), "start_date", period_end(F.col("start_date"), grain).alias("end_date")
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from omzet.operators import integrity, metrics, rankings, reports
 from omzet.sources.tables import SCHEMAS, read_tables
 from omzet.streaming import jobs
-from omzet.streaming.arrivals import ROWS, StreamedPeriods, best_product_figures, report_figures, revenue_figures
+from omzet.streaming.arrivals import DATED, ROWS, StreamedPeriods, best_product_figures, report_figures, revenue_figures
 from omzet.streaming.audit import LineKeyAudit
 
 from .compare import same_rows
@@ -129,3 +129,16 @@ def test_streamed_line_key_audit(spark):
     batch = {tuple(map(int, r.key.split(","))): r.n_rows
              for r in integrity.audit_primary_keys(tables).where("table_name = 'order_details'").collect()}
     assert found == batch == {(2, 1): 3, (9, 2): 2}
+
+
+def _figures_plan(spark, capsys, figures) -> str:
+    lines = spark.createDataFrame([], DATED)
+    capsys.readouterr()
+    figures(lines.select("start_date", "order_id", "customer_id"), lines).explain("simple")
+    return capsys.readouterr().out
+
+
+def test_report_sums_lines_before_they_are_shuffled(spark, capsys):
+    tables = build(spark)
+    plan = _figures_plan(spark, capsys, report_figures("week", tables.customers, tables.products))
+    assert "REPARTITION_BY" not in plan and "partial_sum(quantity" in plan
