@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from omzet.functions.amounts import line_amount
 from omzet.functions.periods import GRAIN_TYPE, period_end, period_start
 from omzet.operators import reports, rollup
 from omzet.operators.rankings import best_products
-from omzet.operators.sizing import order_tasks
 from omzet.sources import tables as src
 
 ORDERS_PER_BLOCK = 1_000_000
@@ -43,19 +43,12 @@ DATED = (
     "product_id long, unit_price float, quantity long, discount float"
 )
 _STARTS = ["start_date"]
-_ORDER = ["start_date", "customer_id"]
 
 # What is worked out for periods, from their orders (tagged with start_date) and the lines of
 # these orders, each with the start_date and customer_id of its order.
 Figures = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def _entity_rows(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    # With the lines of an order in one place, it leaves there as one row.
-    sold = rollup.line_rows(lines, _ORDER).repartition(order_tasks(orders) or 1, "order_id")
-    return rollup.sold_entity_rows(orders, sold, _STARTS)
-
-
 def report_figures(grain: str, customers: DataFrame, products: DataFrame) -> Figures:
     """The wide sales report of each period."""
 
@@ -71,8 +64,14 @@ def report_figures(grain: str, customers: DataFrame, products: DataFrame) -> Fig
 
 def revenue_figures(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Revenue, orders and units of each period."""
-    metrics = rollup.finish_metrics(_entity_rows(orders, lines), _STARTS)
-    return metrics.select("start_date", "total_revenue", "order_count", "units_sold")
+    # All three add up over orders and lines, so no order has to be put together first.
+    sold = lines.select("start_date", line_amount().alias("amount"), "quantity", F.lit(0).alias("is_order"))
+    rows = sold.unionByName(orders.select("start_date", F.lit(1).alias("is_order")), allowMissingColumns=True)
+    return rows.groupBy("start_date").agg(
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_revenue"),
+        F.sum("is_order").alias("order_count"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units_sold"),
+    )
 
 
 def best_product_figures(products: DataFrame) -> Figures:

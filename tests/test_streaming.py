@@ -138,6 +138,10 @@ def _figures_plan(spark, capsys, figures) -> str:
     return capsys.readouterr().out
 
 
+def test_revenue_is_summed_without_shuffling_orders(spark, capsys):
+    assert _figures_plan(spark, capsys, revenue_figures).count("Exchange") == 1
+
+
 def test_report_sums_lines_before_they_are_shuffled(spark, capsys):
     tables = build(spark)
     plan = _figures_plan(spark, capsys, report_figures("week", tables.customers, tables.products))
