@@ -13,9 +13,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every round takes the smallest label among a node's neighbours and then that label's own
     label, so that long chains shorten quickly. Labels are written to the shared folder after
-    each round, which keeps plans short and survives lost executors.
+    each round, which keeps plans short and survives lost executors. A node should come with
+    few different ``b``; a ``b`` may have any number of nodes.
     """
     spark, folder = links.sparkSession, job_folder(links.sparkSession, "components")
+    links = fewer_links(links)
     links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     labels = links.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("component"))
@@ -37,3 +39,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         lower = labels.join(near, "node").select("node", F.least("component", "near").alias("component"))
         jump = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
         labels = lower.join(jump, "component", "left").select("node", F.coalesce("further", "component").alias("component"))
+
+
+def fewer_links(links: DataFrame) -> DataFrame:
+    """Links that connect the same nodes: one for each ``a``, and those among the ``b`` of each ``a``.
+
+    Where many nodes share the same few neighbours, nearly one link a node is left.
+    """
+    near = links.groupBy("a").agg(F.array_sort(F.collect_set("b")).alias("near"))
+    first = near.select("a", F.col("near")[0].alias("b"))
+    among = near.filter("size(near) > 1").select(F.explode(F.slice("near", 2, F.size("near"))).alias("a"), F.col("near")[0].alias("b"))
+    return first.unionByName(among.distinct())

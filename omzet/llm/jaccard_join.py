@@ -2,9 +2,13 @@
 
 Candidates come from a chosen-path join: every text is reduced to a fixed number of minimum
 hashes; a tree node splits its documents by the hashes at a few places drawn from the node's
-path, small nodes are compared outright, and large ones are split again. One tree finds a
+path, and documents that reach the same node of the last level are compared. One tree finds a
 pair with a known chance, so trees are repeated until the target recall is reached.
 
+A document's nodes follow from its own hashes, so the trees need one shuffle of ids. In a node
+with many documents, those close to one already seen need no comparison of their own: whatever
+is like them is nearly as much like that one.
+
 Candidates that hang together form groups, within which the exact index of every pair is
 worked out from the whole shingle sets. Large groups are compared block against block. Links
 are counted, not written out, and documents with equal sets are compared once.
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from omzet.llm.components import connected_components
@@ -32,6 +36,7 @@ _SMALL = 200
 _DEPTH = 3
 _BLOCK = 256
 _MARGIN = 0.2
+_SLACK = 0.2
 _ODD = np.random.default_rng(7).integers(1, 2**63, 2 * _HASHES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -106,66 +111,104 @@ def trees_for(recall: float, threshold: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(missed))
 
 
-def _split(threshold: float):
-    """Send each document of (node, doc_id, sketch, more) to children of its node: (node, doc_id)."""
+def _paths(threshold: float, recall: float):
+    """The nodes of the last level that each document of (doc_id, sketch, more) reaches: (node, doc_id)."""
     chosen = np.uint64(int(2**64 / (threshold * _HASHES)))
     places = np.arange(1, _HASHES + 1, dtype=np.uint64) * _ODD[2]
+    roots = np.arange(1, trees_for(recall, threshold) + 1, dtype=np.uint64)
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            sketch, more = _shorts(batch.column(2)), _shorts(batch.column(3))
-            for rows in np.array_split(np.arange(len(nodes)), 1 + len(nodes) // 20_000):
-                row, place = np.nonzero(_mix(_mix(nodes[rows, None] + places)) < chosen)
-                row = rows[row]
-                least = sketch[row, place].astype(np.uint64) << np.uint64(16) | more[row, place]
-                child = _mix(_mix(nodes[row] * _ODD[3] + places[place]) + least)
+            least = _shorts(batch.column(1)).astype(np.uint64) << np.uint64(16) | _shorts(batch.column(2))
+            for docs in np.array_split(np.arange(len(least)), 1 + len(least) // 1000):
+                doc, nodes = np.repeat(docs, len(roots)), np.tile(roots, len(docs))
+                for _ in range(_DEPTH):
+                    row, place = np.nonzero(_mix(_mix(nodes[:, None] + places)) < chosen)
+                    doc = doc[row]
+                    nodes = _mix(_mix(nodes[row] * _ODD[3] + places[place]) + least[doc, place])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(child.view(np.int64)), batch.column(1).take(pa.array(row))], ["node", "doc_id"]
+                    [pa.array(nodes.view(np.int64)), batch.column(0).take(pa.array(doc))], ["node", "doc_id"]
                 )
 
-    return split
-
+    return paths
 
-def _buckets(sketches: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Documents in tree nodes that are to be compared: (node, doc_id, sketch, n)."""
-    spark, folder = sketches.sparkSession, job_folder(sketches.sparkSession, "chosen-paths")
-    roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees_for(recall, threshold)).cast("long")))
-    level, done = sketches.select(roots.alias("node"), "doc_id", "sketch", "more"), None
-    for depth in range(_DEPTH):
-        level.mapInArrow(_split(threshold), "node long, doc_id long").write.parquet(f"{folder}/{depth}")
-        placed = spark.read.parquet(f"{folder}/{depth}")
-        sizes = placed.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
-        sized = placed.join(sizes, "node").join(sketches, "doc_id").select("node", "doc_id", "sketch", "more", "n")
-        ready = (sized if depth == _DEPTH - 1 else sized.filter(F.col("n") <= _SMALL)).drop("more")
-        done = ready if done is None else done.unionByName(ready)
-        level = sized.filter(F.col("n") > _SMALL).select("node", "doc_id", "sketch", "more")
-    return done
 
+def _connected(sketches: np.ndarray, least: float) -> np.ndarray:
+    """For each sketch, the first one that it hangs on through overlaps of at least ``least``.
 
-def _in_blocks(rows: DataFrame, group: str, data: str) -> DataFrame:
-    """Deal groups of ``n`` rows into pairs of blocks, so that every pair of rows meets once."""
+    The share of differing places is a distance. With many sketches, one within ``_SLACK`` of a
+    sketch already compared is passed over, and links reach further by as much, so none is lost.
+    """
+    slack = _SLACK if len(sketches) > _SMALL else 0.0
+    label, waiting = np.arange(len(sketches)), np.ones(len(sketches), bool)
+    while label.any() and waiting.any():
+        one = waiting.argmax()
+        alike = (sketches == sketches[one]).mean(1)
+        waiting[alike >= 1 - slack] = False
+        joined = np.unique(label[alike >= least - slack])
+        label[np.isin(label, joined)] = joined[0]
+    return label
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of batches sorted by their first column, never parting rows that are equal in it."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(0).to_numpy()
+        if held and keys[-1] != last:
+            start = int(np.searchsorted(keys, keys[-1]))
+            yield pa.Table.from_batches([*held, batch.slice(0, start)])
+            held, batch = [], batch.slice(start)
+        held.append(batch)
+        last = keys[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _candidates(least: float):
+    """Links (a, b) that tie together the like documents of each node of (node, doc_id, sketch)."""
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _whole_groups(batches):
+            nodes, ids, sketches = group.column(0).to_numpy(), group.column(1).to_numpy(), _shorts(group.column(2))
+            first = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]]))
+            label = np.concatenate([s + _connected(sketches[s:e], least) for s, e in zip(first, [*first[1:], len(ids)])])
+            tied = ids != ids[label]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[label][tied])], ["a", "b"])
+
+    return candidates
+
+
+def _near(sketches: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Links (a, b) that tie together documents whose sketches are alike."""
+    placed = sketches.select("doc_id", "sketch", "more").mapInArrow(_paths(threshold, recall), "node long, doc_id long")
+    met = placed.withColumn("n", F.count("*").over(Window.partitionBy("node"))).filter("n > 1").drop("n")
+    rows = met.join(sketches.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "sketch")
+    # Sorted by id too: the smallest one comes first in all its nodes, so that most links are the same.
+    rows = rows.repartition("node").sortWithinPartitions("node", "doc_id")
+    return rows.mapInArrow(_candidates(threshold - _MARGIN), "a long, b long").distinct()
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Deal components of ``n`` rows into pairs of blocks, so that every pair of rows meets once."""
     blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     return (
-        rows.select(group, "doc_id", data, own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        rows.select("component", "doc_id", "shingles", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .select(
-            F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+            F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
             (F.col("own") > F.col("other")).cast("int").alias("side"),
             (F.col("own") == F.col("other")).alias("within"),
             "doc_id",
-            data,
+            "shingles",
         )
         .repartition("cell")
         .sortWithinPartitions("cell", "side")
     )
 
 
-def _sketch_overlap(data: list[bytes]) -> np.ndarray:
-    x = np.frombuffer(b"".join(data), np.uint16).reshape(-1, _HASHES)
-    return np.stack([(x == row).mean(1) for row in x])
-
-
 def _exact_overlap(data: list[bytes]) -> np.ndarray:
     sets = [np.frombuffer(d, np.uint64) for d in data]
     sizes = np.array([len(s) for s in sets])
@@ -182,12 +225,12 @@ def _exact_overlap(data: list[bytes]) -> np.ndarray:
     return common / (sizes[:, None] + sizes - common)
 
 
-def _compare(overlap, threshold: float):
+def _compare(threshold: float):
     """Links within each cell: per document their number, and the smallest id it hangs on."""
 
     def cell(rows: list[tuple]) -> Iterator[tuple]:
         ids, side = np.array([r[3] for r in rows]), np.array([r[1] for r in rows])
-        linked = overlap([r[4] for r in rows]) >= threshold
+        linked = _exact_overlap([r[4] for r in rows]) >= threshold
         linked &= ids[:, None] != ids
         if not rows[0][2]:
             linked &= side[:, None] != side
@@ -238,23 +281,23 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     rows.mapInArrow(_sketches, "doc_id long, set string, sketch binary, more binary").write.parquet(f"{folder}/sketches")
     sketched = spark.read.parquet(f"{folder}/sketches")
-    first = sketched.groupBy("set").agg(F.min("doc_id").alias("representative"))
+    sketched.groupBy("set").agg(F.min(F.struct("doc_id", "sketch", "more")).alias("first")).select("set", "first.*").write.parquet(
+        f"{folder}/distinct"
+    )
+    distinct = spark.read.parquet(f"{folder}/distinct")
+    first = distinct.select("set", F.col("doc_id").alias("representative"))
     copies = sketched.select("doc_id", "set").join(first, "set").groupBy("doc_id").agg(F.min("representative").alias("representative"))
-    distinct = sketched.join(first.select(F.col("representative").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "sketch", "more")
 
-    edges = "a long, links long, b long"
-    near = _in_blocks(_buckets(distinct, threshold, recall), "node", "sketch").mapInArrow(
-        _compare(_sketch_overlap, threshold - _MARGIN), edges
-    )
-    groups = connected_components(near.filter("a > b").select("a", "b").distinct())
+    groups = connected_components(_near(distinct, threshold, recall))
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
-    members = groups.join(sizes, "component").withColumnRenamed("node", "doc_id")
+    # Stored, so that Spark knows how few they are and need not shuffle all texts to find theirs.
+    groups.join(sizes, "component").withColumnRenamed("node", "doc_id").write.parquet(f"{folder}/members")
     sets = (
-        rows.join(members, "doc_id")
+        rows.join(spark.read.parquet(f"{folder}/members"), "doc_id")
         .select("component", "doc_id", "text", "n")
         .mapInArrow(_sets, "component long, doc_id long, shingles binary, n long")
     )
-    _in_blocks(sets, "component", "shingles").mapInArrow(_compare(_exact_overlap, threshold), edges).write.parquet(f"{folder}/links")
+    _in_blocks(sets).mapInArrow(_compare(threshold), "a long, links long, b long").write.parquet(f"{folder}/links")
     exact = spark.read.parquet(f"{folder}/links")
     classes = connected_components(exact.filter("a > b").select("a", "b")).select(F.col("node").alias("representative"), "component")
     counts = exact.groupBy(F.col("a").alias("representative")).agg(F.sum("links").alias("links"))
