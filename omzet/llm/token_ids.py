@@ -4,6 +4,9 @@ Such tokenizers never join text across certain borders: between letters, digits
 and before a space that starts a word. Texts are cut there, each different chunk is encoded
 once, and the ids are gathered back into texts with numpy. Encoding whole texts one by one
 gives the same ids and takes several times as long.
+
+Cutting and gathering take some 20 times the memory of the texts, so they go over a small part of
+a slice at a time; only the different chunks are held for a whole slice.
 """
 
 from __future__ import annotations
@@ -16,7 +19,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 16 << 20
+PART_BYTES = 1 << 20
+CHUNKS_AT_ONCE = 10_000
 _OTHER, _SPACE, _LETTER, _DIGIT, _SIGN, _APOSTROPHE = range(6)
 _PROBE = "It's the 1st Test, of 24 words  (naïve ones)!\n\n\tDon't mind: x  y &c.'s end "
 
@@ -71,12 +76,12 @@ def _chunks(texts: pa.Array, border: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.searchsorted(at, offsets - offsets[0])
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in order, in runs of at most ``SLICE_BYTES`` or a single text."""
+def _slices(texts: pa.Array, most: int) -> Iterator[pa.Array]:
+    """The texts in order, in runs of at most ``most`` bytes or a single text."""
     ends, first = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)), 0
     while first < len(texts):
         done = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+        last = max(first + 1, int(np.searchsorted(ends, done + most, "right")))
         yield texts.slice(first, last - first)
         first = last
 
@@ -101,28 +106,37 @@ def text_encoder(path: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
     def encode(chunks: list[str]) -> list[list[int]]:
         words = [word.fullmatch(c) is not None for c in chunks]
         others = [c for c, is_word in zip(chunks, words) if not is_word]
-        rest = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        rest = (
+            encoded.ids
+            for at in range(0, len(others), CHUNKS_AT_ONCE)
+            for encoded in tokenizer.encode_batch_fast(others[at : at + CHUNKS_AT_ONCE], add_special_tokens=False)
+        )
         look_up = tokenizer.model.tokenize
         return [
-            [t.id for t in look_up(c.replace(" ", "Ġ"))] if is_word else next(rest).ids
+            [t.id for t in look_up(c.replace(" ", "Ġ"))] if is_word else next(rest)
             for c, is_word in zip(chunks, words)
         ]
 
     def by_chunk(texts: pa.Array) -> Iterator[np.ndarray]:
         texts = pc.ascii_lower(texts) if uncased else texts
-        chunks, firsts = _chunks(texts, border)
-        coded = chunks.dictionary_encode()
+        parts = [_chunks(part, border) for part in _slices(texts, PART_BYTES)]
+        coded = pa.concat_arrays([chunks for chunks, _ in parts]).dictionary_encode()
+        firsts_of_parts = [firsts for _, firsts in parts]
+        del parts
         found = encode(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         table = np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum())
-        codes = coded.indices.to_numpy()
-        ends = np.cumsum(sizes[codes])
         begins = np.cumsum(sizes) - sizes
-        where = np.repeat(begins[codes] - (ends - sizes[codes]), sizes[codes])
-        ids = table[where + np.arange(len(where))]
-        bounds = np.concatenate([[0], ends])[firsts]
-        for start, end in zip(bounds[:-1], bounds[1:]):
-            yield ids[start:end]
+        del found
+        rest = coded.indices.to_numpy()
+        for firsts in firsts_of_parts:
+            codes, rest = rest[: firsts[-1]], rest[firsts[-1] :]
+            ends = np.cumsum(sizes[codes])
+            where = np.repeat(begins[codes] - (ends - sizes[codes]), sizes[codes])
+            ids = table[where + np.arange(len(where))]
+            bounds = np.concatenate([[0], ends])[firsts]
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                yield ids[start:end]
 
     def whole(texts: pa.Array) -> Iterator[np.ndarray]:
         for encoded in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False):
@@ -134,7 +148,7 @@ def text_encoder(path: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
     special = "|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())
 
     def texts_to_ids(texts: pa.Array) -> Iterator[np.ndarray]:
-        for part in _slices(pc.fill_null(texts.cast(pa.string()), "")):
+        for part in _slices(pc.fill_null(texts.cast(pa.string()), ""), SLICE_BYTES):
             if not same:
                 yield from whole(part)
                 continue

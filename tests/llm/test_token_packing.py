@@ -1,6 +1,7 @@
 """Token ids of whole tables, and sequences under several limits, against the tokenizer itself."""
 
 import os
+import tracemalloc
 import zlib
 from random import Random
 
@@ -31,6 +32,20 @@ def test_ids_equal_the_tokenizer(name):
     assert all(ids.tolist() == e.ids for ids, e in zip(found, expected, strict=True))
 
 
+def test_many_texts_take_little_memory():
+    path, text = packing.default_tokenizer(), "the small boat went to an old town. " * 120
+    encode, texts = text_encoder(path), pa.array([""] * 5 + [text, ""] * 3000 + [None])
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    tracemalloc.start()
+    try:
+        sizes = [len(ids) for ids in encode(texts)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes == [0] * 5 + [len(expected), 0] * 3000 + [0]
+    assert peak < 4 * texts.nbytes
+
+
 @pytest.fixture(scope="module")
 def texts():
     random = Random(8)
