nightly_report_refresh: one shuffle less, and no work without new days

Symptom: A refresh shuffled about 16 times the size of the tables it read.
Evidence: Orders and products were shuffled again after their join only to be counted per order, and a repeated run with no new orders still shuffled every order line.
Fix: Mark one line per order where the join leaves it, so that sums need one shuffle; a run without new days only commits its cut-off and keeps the stored report.
Effect: at 1 GB of input CPU 1959 -> 1440 s, shuffle 17.06 -> 12.82 GB, spill 0.04 -> 0.00 GB, read 5.39 -> 4.70 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 1275 -> 646 MB; at 6 GB of input CPU 9910 -> 6684 s, shuffle 103.70 -> 78.00 GB, spill 0.98 -> 0.85 GB, read 32.36 -> 28.13 GB, longest task 54 -> 37 s, peak JVM execution memory of a task 1275 -> 1128 MB; with hot keys, at 1 GB of input CPU 1488 -> 1370 s, shuffle 14.98 -> 11.28 GB, spill 0.38 -> 0.24 GB, read 5.41 -> 4.72 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 1461 -> 3004 MB.

@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from omzet.functions.amounts import line_amount
@@ -70,19 +70,49 @@ def _sum_all(columns) -> list[Column]:
     return [F.expr(f"sum({c}) AS {c}") for c in columns]
 
 
-def entity_rows(orders: DataFrame, lines: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+def entity_rows(orders: DataFrame, lines: DataFrame, keys: Sequence[str], tasks: int | None = None,
+                in_place: bool = False) -> DataFrame:
     """Customer and product rows per period key (see the module notes).
 
-    ``tasks`` deals orders and lines to that many tasks (see ``sizing.order_tasks``).
+    ``tasks`` deals orders and lines to that many tasks (see ``sizing.order_tasks``). ``in_place``
+    saves a shuffle of orders and products, but revenue is added up in another order, which can
+    change its last digits; reports that print every digit go without it.
     """
     tagged, sold = orders.select(*keys, "order_id", "customer_id"), line_rows(lines)
     sold = deal(tagged, tasks, "order_id").join(deal(sold, tasks, "order_id"), "order_id")
-    return sold_entity_rows(tagged, sold, keys)
+    return sold_entity_rows(tagged, sold, keys, in_place)
 
 
-def sold_entity_rows(orders: DataFrame, sold: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``entity_rows`` from orders and ``sold``: their ``line_rows``, each with the columns of its order."""
-    keys = list(keys)
+def _marked_contributions(sold: DataFrame, keys: list[str]) -> DataFrame:
+    """What each line adds to its customer and to its product.
+
+    The join has brought the lines of an order together, so marking one for each order (a priced
+    one if there is any) and one for each of its products takes no shuffle. Sorting by order first
+    is cheap, as the join leaves lines in that order.
+    """
+    order = Window.partitionBy("order_id", "customer_id", *keys)
+    pair = Window.partitionBy("order_id", "customer_id", *keys, "product_id")
+    marked = sold.withColumns({
+        "first_of_order": F.row_number().over(order.orderBy(F.col("amount").isNull())) == 1,
+        "first_of_pair": F.row_number().over(pair.orderBy("product_id")) == 1,
+    }).withColumn("kind", F.explode(F.array(F.lit(CUSTOMER), F.lit(PRODUCT))))
+    return marked.selectExpr(
+        *keys,
+        "kind",
+        f"IF(kind = '{CUSTOMER}', customer_id, NULL) AS customer_id",
+        f"IF(kind = '{PRODUCT}', product_id, NULL) AS product_id",
+        "0L AS n_orders",
+        f"IF(kind = '{CUSTOMER}' AND first_of_order, 1L, 0L) AS n_with_lines",
+        f"IF(kind = '{CUSTOMER}' AND first_of_order AND amount IS NOT NULL, 1L, 0L) AS n_priced_orders",
+        f"IF(kind = '{CUSTOMER}', amount, NULL) AS revenue",
+        "quantity AS units",
+        f"IF(kind = '{CUSTOMER}', 1L, 0L) AS n_lines",
+        f"IF(kind = '{CUSTOMER}' AND first_of_pair, 1L, 0L) AS n_pairs",
+    )
+
+
+def _summed_contributions(sold: DataFrame, keys: list[str]) -> DataFrame:
+    """What each order adds to its customer, and the totals of each product."""
     pairs = (
         sold.groupBy(*keys, "order_id", "customer_id", "product_id")
         .agg(
@@ -100,7 +130,7 @@ def sold_entity_rows(orders: DataFrame, sold: DataFrame, keys: Sequence[str]) ->
         F.expr("count(1) AS n_pairs"),
         F.expr("grouping(product_id) = 1 AS per_order"),
     )
-    contributions = both.selectExpr(
+    return both.selectExpr(
         *keys,
         f"IF(per_order, '{CUSTOMER}', '{PRODUCT}') AS kind",
         "IF(per_order, customer_id, NULL) AS customer_id",
@@ -113,6 +143,12 @@ def sold_entity_rows(orders: DataFrame, sold: DataFrame, keys: Sequence[str]) ->
         "IF(per_order, n_lines, 0L) AS n_lines",
         "IF(per_order, n_pairs, 0L) AS n_pairs",
     )
+
+
+def sold_entity_rows(orders: DataFrame, sold: DataFrame, keys: Sequence[str], in_place: bool = False) -> DataFrame:
+    """``entity_rows`` from orders and ``sold``: their ``line_rows``, each with the columns of its order."""
+    keys = list(keys)
+    contributions = _marked_contributions(sold, keys) if in_place else _summed_contributions(sold, keys)
     # Summed with the rest: an aggregation of its own would be small enough to end up in one task.
     counts = orders.selectExpr(
         *keys,
@@ -253,9 +289,9 @@ def finish_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def period_results(orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame,
-                   keys: Sequence[str], tasks: int | None = None) -> DataFrame:
-    """Metrics and winners per period key of period-tagged orders."""
-    return finish(entity_rows(orders, lines, keys, tasks), customers, products, keys)
+                   keys: Sequence[str], tasks: int | None = None, in_place: bool = False) -> DataFrame:
+    """Metrics and winners per period key of period-tagged orders (``in_place``: see ``entity_rows``)."""
+    return finish(entity_rows(orders, lines, keys, tasks, in_place), customers, products, keys)
 
 
 def zero_filled(metrics: DataFrame) -> DataFrame:

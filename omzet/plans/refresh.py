@@ -33,7 +33,7 @@ class DailyReportStore:
     """A stored daily sales report under ``folder``, refreshed run by run.
 
     The report holds one row per day, so its size follows the calendar, not the
-    order volume. Each run writes a complete new version (the previous version
+    order volume. Each run with days to recompute writes a complete new version (the previous version
     without the recomputed days, plus the recomputed rows) into a folder of its
     own, then appends ``(cutoff, version)`` to the commit log. The log's last
     entry names both the stored report and the last handled cut-off, so a run
@@ -68,10 +68,14 @@ class DailyReportStore:
         loaded = order_headers.where(F.col("loaded_at") <= F.lit(cutoff))
         new = loaded if commit is None else loaded.where(F.col("loaded_at") > F.lit(commit[0]))
         days = new.where(F.col("order_date").isNotNull()).select(F.col("order_date").alias("start_date")).distinct()
+        if commit is not None and days.isEmpty():
+            self._commit(cutoff, commit[1])  # no day to recompute: the stored report stands
+            return
         handled = src.scan_orders(loaded).join(days, F.col("order_date") == F.col("start_date"), "left_semi")
         handled = handled.withColumn("start_date", F.col("order_date"))
         results = rollup.period_results(
-            handled, tables.lines, tables.customers, tables.products, ["start_date"], order_tasks(handled)
+            handled, tables.lines, tables.customers, tables.products, ["start_date"], order_tasks(handled),
+            in_place=True,
         )
         periods = days.select(F.lit("harian").alias("type"), "start_date", F.col("start_date").alias("end_date"))
         rows = reports.attach(periods, results, ["start_date"])
@@ -80,6 +84,9 @@ class DailyReportStore:
             rows = kept.select(*reports.REPORT_COLUMNS).unionByName(rows)
         version = f"report/v={uuid.uuid4().hex}"
         rows.coalesce(1).write.parquet(f"{self.folder}/{version}")
+        self._commit(cutoff, version)
+
+    def _commit(self, cutoff: dt.datetime, version: str) -> None:
         self.spark.range(1).select(
             F.lit(cutoff).alias("cutoff"), F.lit(version).alias("version")
         ).write.mode("append").parquet(self.commit_dir)

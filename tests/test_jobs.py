@@ -104,6 +104,15 @@ def test_nightly_refresh_equals_the_daily_report(spark, exported):
     assert ok, why
 
 
+def test_refresh_without_new_days_keeps_the_stored_report(spark, exported, tmp_path):
+    refresh.nightly_report_refresh(spark, exported, f"{tmp_path}", runs=1)
+    store = refresh.DailyReportStore(spark, f"{tmp_path}")
+    cutoff, version = store.last_commit()
+    later = cutoff + dt.timedelta(days=1)
+    store.run(spark.read.parquet(f"{exported}/order_headers.parquet"), build(spark), later)
+    assert store.last_commit() == (later, version)
+
+
 def test_publish_replaces_a_span(spark, exported):
     folder = tempfile.mkdtemp(prefix="omzet-publish-")
     first = refresh.publish_monthly_reports(spark, exported, folder, "1996-12-01", "1997-01-31").collect()

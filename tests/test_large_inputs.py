@@ -94,3 +94,37 @@ def test_scheduled_jobs(spark, monkeypatch, data_dir, tmp_path, job):
     found = JOBS[job](spark, f"{data_dir}/sf0.001", f"{tmp_path}/two")
     assert dealt and max(t or 0 for t in dealt) > 1
     _same(found, expected)
+
+
+def _shuffles(df, capsys) -> int:
+    return _plan(df, capsys).count("Exchange hashpartitioning")
+
+
+def test_orders_and_lines_are_rolled_up_with_one_shuffle_after_their_join(spark, capsys):
+    tables = build(spark)
+    rows = rollup.entity_rows(tables.orders, tables.lines, ["order_date"], 3, in_place=True)
+    assert _shuffles(rows, capsys) == 3  # orders, lines, and the sums by day and customer or product
+
+
+def test_rollup_of_odd_rows(spark):
+    # Made-up rows: repeated orders and lines, missing customers, products, prices and quantities.
+    day = ORDERS[0][2]
+    tables = build(
+        spark,
+        orders=[(1, "A", day), (1, "A", day), (1, "B", day), (2, None, day), (3, "", day), (None, "A", day), (4, "A", day)],
+        lines=[(1, 1, 10.0, 1, 0.0), (1, 1, 10.0, 1, 0.0), (1, None, None, 2, 0.0), (2, 2, None, None, 0.0),
+               (3, 9, 5.0, 3, 0.0), (None, 1, 1.0, 1, 0.0), (8, 1, 1.0, 1, 0.0)],
+    )
+    for tasks, in_place in ((None, False), (None, True), (3, True)):
+        rows = rollup.entity_rows(tables.orders, tables.lines, ["order_date"], tasks, in_place)
+        found = {(r.kind, r.customer_id, r.product_id): tuple(r[c] for c in rollup.SUMS) for r in rows.collect()}
+        assert found == {
+            ("customer", "A", None): (4, 1, 1, 40.0, 8, 6, 2),
+            ("customer", "B", None): (1, 1, 1, 20.0, 4, 3, 2),
+            ("customer", None, None): (1, 1, 0, None, None, 1, 1),
+            ("customer", "", None): (1, 1, 1, 15.0, 3, 1, 1),
+            ("product", None, 1): (0, 0, 0, None, 6, 0, 0),
+            ("product", None, None): (0, 0, 0, None, 6, 0, 0),
+            ("product", None, 2): (0, 0, 0, None, None, 0, 0),
+            ("product", None, 9): (0, 0, 0, None, 3, 0, 0),
+        }
